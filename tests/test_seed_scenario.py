@@ -1,0 +1,152 @@
+"""Golden results of the hand-made scenario at three reporting dates."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+from seed import DATE_A, DATE_B, DATE_C, seed_warehouse
+
+from ledgerline.operators import checks, lifetime, quality, revenue
+from ledgerline.plans.jobs import standard_checks
+
+D = dt.date.fromisoformat
+
+
+@pytest.fixture(scope="module")
+def wh(spark):
+    return seed_warehouse(spark)
+
+
+def test_dedup_keeps_high_despite_its_name(wh):
+    ids = sorted(r.tx_id for r in wh.transactions.collect())
+    assert ids == sorted(
+        ["tx_s1_dup_high", "tx_s1_fail", "tx_s1_refund", "tx_s2_ok", "tx_s1_outside", "tx_missing_sub"]
+    )
+
+
+def test_issue_log(wh):
+    rows = {tuple(r) for r in quality.dq_issues(wh.customers, wh.subscriptions, wh.transactions).collect()}
+    assert rows == {
+        ("subscription_end_before_start", "s_bad_dates", None, None,
+         "end_date 2026-03-01 < start_date 2026-03-10"),
+        ("subscription_missing_customer", "s_missing_customer", "c_missing", None,
+         "customer_id not in customers"),
+        ("tx_missing_subscription", "s_missing_sub", None, "tx_missing_sub", "sub_id not in subscriptions"),
+        ("tx_outside_subscription_period", "s1", None, "tx_s1_outside",
+         "tx_date 2027-01-10 outside sub period"),
+    }
+
+
+@pytest.mark.parametrize("as_of,s2_days", [(DATE_A, 17), (DATE_B, 317), (DATE_C, 348)])
+def test_mart(wh, as_of, s2_days):
+    rows = {tuple(r) for r in wh.mart(as_of).collect()}
+    assert rows == {
+        ("s1", "Acme Corp", "USA", 350, 1),
+        ("s2", "Beta Inc", "UK", s2_days, 1),
+        ("s_bad_dates", "Acme Corp", "USA", -9, 0),
+        ("s_missing_customer", None, None, 30, 0),
+    }
+
+
+def _mrr_expected(as_of):
+    out = {D("2026-01-01"): 200, D("2026-02-01"): 200}
+    late = as_of != DATE_A
+    out[D("2026-03-01")] = 300 if late else 200
+    for m in range(4, 13):
+        out[dt.date(2026, m, 1)] = 200 if late else 100
+    if as_of == DATE_C:
+        out[D("2027-01-01")] = 100
+    return {k: Decimal(v).quantize(Decimal("0.000001")) for k, v in out.items()}
+
+
+@pytest.mark.parametrize("as_of", [DATE_A, DATE_B, DATE_C])
+def test_mrr(wh, as_of):
+    got = {r.month_start: r.mrr for r in revenue.mrr_by_month(wh.subscriptions, as_of).collect()}
+    assert got == _mrr_expected(as_of)
+
+
+@pytest.mark.parametrize("as_of", [DATE_A, DATE_B, DATE_C])
+def test_mrr_equals_sum_over_expanded_months(wh, as_of):
+    months = revenue.subscription_months(wh.subscriptions, as_of).collect()
+    brute = {}
+    for r in months:
+        value = r.amount / 12 if r.plan_type == "Annual" else r.amount
+        brute[r.month_start] = brute.get(r.month_start, 0) + value
+    got = {r.month_start: r.mrr for r in revenue.mrr_by_month(wh.subscriptions, as_of).collect()}
+    assert got == {k: v.quantize(Decimal("0.000001")) for k, v in brute.items()}
+
+
+@pytest.mark.parametrize(
+    "as_of,counts", [(DATE_A, (9, 6)), (DATE_B, (19, 16)), (DATE_C, (20, 17))]
+)
+def test_ltv(wh, as_of, counts):
+    cash = {(r.customer_id, r.month_start): (r.monthly_spend, r.cumulative_ltv) for r in wh.ltv(as_of).collect()}
+    amort = {
+        (r.customer_id, r.month_start): (r.monthly_spend, r.cumulative_ltv)
+        for r in wh.ltv(as_of, lifetime.AMORTIZED).collect()
+    }
+    assert sum(1 for k in cash if k[0] == "c1") == counts[0]
+    assert sum(1 for k in cash if k[0] == "c2") == counts[1]
+    assert cash[("c1", D("2026-01-01"))] == (Decimal("1200"), Decimal("1200"))
+    assert amort[("c1", D("2026-01-01"))] == (Decimal("100"), Decimal("100"))
+    assert cash[("c2", D("2026-02-01"))] == (Decimal("100"), Decimal("100"))
+    assert cash[("c1", D("2025-06-01"))] == (0, 0)
+    if as_of == DATE_C:
+        assert cash[("c1", D("2027-01-01"))] == (Decimal("1200"), Decimal("2400"))
+        assert amort[("c1", D("2027-01-01"))] == (Decimal("100"), Decimal("200"))
+
+
+@pytest.mark.parametrize(
+    "as_of,mrr_status,mrr_n,overall",
+    [(DATE_A, "PASS", 9, "6 of 6"), (DATE_B, "FAIL", 0, "5 of 6"), (DATE_C, "PASS", 1, "6 of 6")],
+)
+def test_qa_report(wh, as_of, mrr_status, mrr_n, overall):
+    report = {r.check_name: (r.status, r.details) for r in checks.qa_report(wh.standard_checks(as_of)).collect()}
+    assert report["no_duplicates_tx_clean"] == ("PASS", "0 duplicate (sub_id,tx_date,status) groups")
+    assert report["dq_issues_all_four_types"] == (
+        "PASS",
+        "subscription_end_before_start,subscription_missing_customer,"
+        "tx_missing_subscription,tx_outside_subscription_period",
+    )
+    assert report["dm_one_row_per_sub_id"] == ("PASS", "rows=4 distinct_sub_id=4")
+    assert report["mrr_s1_annual_100_per_month"] == (mrr_status, f"months with mrr=100: {mrr_n}")
+    assert report["s1_total_success_excludes_failed_refunded"] == ("PASS", "s1 total_successful_payments=1")
+    assert report["cumulative_ltv_non_decreasing"] == ("PASS", "OK")
+    assert report["OVERALL"] == ("PASS" if mrr_status == "PASS" else "FAIL", f"{overall} checks passed")
+
+
+@pytest.mark.parametrize("as_of", [DATE_A, DATE_B, DATE_C])
+def test_subscription_mrr_check_passes_for_s1(wh, as_of):
+    (row,) = checks.qa_subscription_mrr(wh.subscriptions, as_of, "s1", 100).collect()
+    assert row.status == "PASS"
+
+
+def test_empty_inputs_pass_three_checks(spark):
+    from ledgerline.plans.jobs import Warehouse
+    from ledgerline.sources.raw import raw_from_rows
+
+    wh = Warehouse(raw_from_rows(spark))
+    report = {r.check_name: (r.status, r.details) for r in checks.qa_report(wh.standard_checks(DATE_A)).collect()}
+    assert report["no_duplicates_tx_clean"][0] == "PASS"
+    assert report["dm_one_row_per_sub_id"] == ("PASS", "rows=0 distinct_sub_id=0")
+    assert report["cumulative_ltv_non_decreasing"] == ("PASS", "decrease found")
+    assert report["dq_issues_all_four_types"] == ("FAIL", "none")
+    assert report["s1_total_success_excludes_failed_refunded"] == ("FAIL", None)
+    assert report["OVERALL"] == ("FAIL", "3 of 6 checks passed")
+
+
+def test_standard_checks_helper_order(wh):
+    names = [
+        df.collect()[0].check_name
+        for df in standard_checks(
+            wh.subscriptions, wh.transactions, wh.issue_log(), wh.mart(DATE_A),
+            wh.ltv(DATE_A, lifetime.AMORTIZED), DATE_A,
+        )
+    ]
+    assert names == [
+        "no_duplicates_tx_clean", "dq_issues_all_four_types", "dm_one_row_per_sub_id",
+        "mrr_s1_annual_100_per_month", "s1_total_success_excludes_failed_refunded",
+        "cumulative_ltv_non_decreasing",
+    ]
