@@ -156,19 +156,26 @@ def dq_issue_summary(issues: DataFrame) -> DataFrame:
     )
 
 
-def _flagged_payments(transactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each deduplicated payment flagged as orphan or out of period, with its date."""
-    subs = subscriptions.select("sub_id", "start_date", "end_date", F.lit(True).alias("_known"))
+def classify_payments(transactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each deduplicated payment with its payment-level issue, if any.
+
+    One left join to S classifies every payment once: an orphan (NULL or unknown
+    sub_id) or, when matched, dated outside its period. Adds ``issue_type`` and
+    ``details`` (both NULL for a clean payment) to the payment's own columns.
+    """
+    subs = subscriptions.select(
+        "sub_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end"), F.lit(True).alias("_known")
+    )
     joined = transactions.join(subs, "sub_id", "left")
-    issue_type = (
-        F.when(F.col("_known").isNull(), F.lit(TX_MISSING_SUBSCRIPTION))
-        .when(
-            outside_period(F.col("tx_date"), F.col("start_date"), F.col("end_date")),
-            F.lit(TX_OUTSIDE_PERIOD),
-        )
+    outside = outside_period(F.col("tx_date"), F.col("_start"), F.col("_end"))
+    issue_type = F.when(F.col("_known").isNull(), F.lit(TX_MISSING_SUBSCRIPTION)).when(
+        outside, F.lit(TX_OUTSIDE_PERIOD)
+    )
+    details = F.when(F.col("_known").isNull(), F.lit("sub_id not in subscriptions")).when(
+        outside, F.concat(F.lit("tx_date "), _iso("tx_date"), F.lit(" outside sub period"))
     )
-    return joined.select("tx_id", "sub_id", "tx_date", issue_type.alias("issue_type")).where(
-        F.col("issue_type").isNotNull()
+    return joined.select(
+        *transactions.columns, issue_type.alias("issue_type"), details.alias("details")
     )
 
 
@@ -179,7 +186,8 @@ def dq_issues_by_month(transactions: DataFrame, subscriptions: DataFrame) -> Dat
     payment once. Payments with no date form the NULL month.
     """
     return (
-        _flagged_payments(transactions, subscriptions)
+        classify_payments(transactions, subscriptions)
+        .where(F.col("issue_type").isNotNull())
         .groupBy(month_start("tx_date").alias("month_start"), "issue_type")
         .agg(F.count(F.lit(1)).alias("issue_count"))
     )

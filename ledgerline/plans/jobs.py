@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
+    analytics,
+    arrival,
     checks,
     cleaning,
     lifetime,
@@ -24,6 +26,7 @@ from ledgerline.operators import (
     revenue,
     violations,
 )
+from ledgerline.plans import warehouse
 from ledgerline.sources.raw import RawTables, load_raw, raw_row_counts
 
 # Reporting date of the CRM exports: the day they were cut.
@@ -314,3 +317,104 @@ def qa_subscription_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.qa_report(Warehouse.load(spark, source_dir).standard_checks())
+
+
+# Analytics ------------------------------------------------------------------------
+
+
+def approx_paying_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return analytics.approx_paying_customers_by_month(w.subscriptions, w.transactions)
+
+
+def approx_amount_quantiles_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_amount_quantiles_by_plan(Warehouse.load(spark, source_dir).subscriptions)
+
+
+def approx_ltv_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return analytics.approx_ltv_quantiles_by_country(w.ltv_snapshot(), w.customers)
+
+
+def approx_top_subscriptions_by_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_subscriptions_by_payments(load_raw(spark, source_dir).transactions)
+
+
+def renewal_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.renewal_chains(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
+
+
+def mrr_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.mrr_forecast(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
+
+
+def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    scores, _model = analytics.churn_risk_scores(w.subscriptions, w.transactions, EXPORT_AS_OF)
+    return scores
+
+
+def stream_late_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments stored more than 30 days behind the newest payment date before them."""
+    raw = load_raw(spark, source_dir).transactions
+    return arrival.late_arrivals(arrival.with_stored_position(raw))
+
+
+# Warehouse ------------------------------------------------------------------------
+
+WAREHOUSE_SCHEMA = "dwh"
+
+
+def _layout(spark: SparkSession, schema: str = WAREHOUSE_SCHEMA) -> warehouse.Layout:
+    return warehouse.Layout.default(spark, schema)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated refresh; raises WarehouseValidationError on exports with bad keys or values."""
+    raw = load_raw(spark, source_dir)
+    return warehouse.refresh_warehouse(spark, raw, _layout(spark), EXPORT_AS_OF, EXPORT_RUN_TS).row_counts
+
+
+def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop-and-recreate load; raises WarehouseValidationError before dropping on bad exports."""
+    raw = load_raw(spark, source_dir)
+    return warehouse.rebuild_warehouse(spark, raw, _layout(spark), EXPORT_AS_OF, EXPORT_RUN_TS).row_counts
+
+
+def warehouse_refresh_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return warehouse.refresh_with_quarantine(spark, raw, _layout(spark), EXPORT_AS_OF, EXPORT_RUN_TS).row_counts
+
+
+def warehouse_qa_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _layout(spark)
+    warehouse.refresh_with_quarantine(spark, load_raw(spark, source_dir), layout, EXPORT_AS_OF, EXPORT_RUN_TS)
+    return warehouse.qa_from_tables(spark, layout, EXPORT_AS_OF)
+
+
+def publish_mart_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _layout(spark)
+    warehouse.refresh_with_quarantine(spark, load_raw(spark, source_dir), layout, EXPORT_AS_OF, EXPORT_RUN_TS)
+    return warehouse.publish_mart_view(spark, layout, EXPORT_AS_OF)
+
+
+def write_clustered_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.write_clustered(
+        spark, load_raw(spark, source_dir), _layout(spark, "dwh_clustered"), buckets=16, run_ts=EXPORT_RUN_TS
+    )
+
+
+HISTORY_RUNS = (
+    dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc),
+    dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc),
+    dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc),
+)
+
+
+def dq_issue_history_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue logs of two daily runs, the second one repeated, kept as one slice per run."""
+    layout = _layout(spark, "dwh_history")
+    w = Warehouse.load(spark, source_dir)
+    for run_ts in HISTORY_RUNS:
+        warehouse.append_issue_history(spark, layout, w.issue_log(run_ts), run_ts)
+    return warehouse.read_issue_history(spark, layout)
