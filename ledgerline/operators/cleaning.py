@@ -120,10 +120,11 @@ def survivor_order(ordering: str = NUMERIC, tx_id: str = "tx_id") -> list[Column
 def dedup_transactions(raw_transactions: DataFrame, ordering: str = NUMERIC) -> DataFrame:
     """T: one payment per (sub_id, tx_date, status) group.
 
-    A row_number window filtered to 1 is planned by Spark with a group limit on both
-    sides of the shuffle, so only each task's best row per group is exchanged.
-    Groups are keyed by the day as well as the subscription, so a subscription with
-    a very large share of all payments still spreads over many groups.
+    A row_number window filtered to 1, which Spark plans with a group limit on both
+    sides of the shuffle: each map task keeps only its best row per group, so even
+    a single group holding a large share of all rows (a replayed delivery) costs
+    one row per task in the exchange. Groups are keyed by the day as well as the
+    subscription, so a subscription with many payments spreads over many groups.
     """
     w = Window.partitionBy(*TX_GROUP).orderBy(*survivor_order(ordering))
     return (

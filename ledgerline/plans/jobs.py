@@ -27,6 +27,7 @@ from ledgerline.operators import (
     violations,
 )
 from ledgerline.plans import warehouse
+from ledgerline.plans.storage import materialize
 from ledgerline.sources.raw import RawTables, load_raw, raw_row_counts
 
 # Reporting date of the CRM exports: the day they were cut.
@@ -48,6 +49,19 @@ class Warehouse:
     def load(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
         return cls(load_raw(spark, source_dir))
 
+    def materialized(self) -> "Warehouse":
+        """The same tables written once as Parquet to the shared work folder and read back.
+
+        Reports that read C, S and T many times (the QA report, customer 360) use
+        this so the cleaning and deduplication run once instead of once per use.
+        """
+        out = Warehouse.__new__(Warehouse)
+        out.raw = self.raw
+        out.customers = materialize(self.customers, "customers")
+        out.subscriptions = materialize(self.subscriptions, "subscriptions")
+        out.transactions = materialize(self.transactions, "transactions_clean")
+        return out
+
     def issue_log(self, run_ts=EXPORT_RUN_TS) -> DataFrame:
         return quality.dq_issue_log(self.customers, self.subscriptions, self.transactions, run_ts)
 
@@ -261,7 +275,7 @@ def customer_subscription_summary(spark: SparkSession, source_dir: str) -> DataF
 
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.load(spark, source_dir)
+    w = Warehouse.load(spark, source_dir).materialized()
     return mart.customer_360(w.customers, w.subscriptions, w.mart(), w.ltv_snapshot(), w.issue_log())
 
 
@@ -316,7 +330,7 @@ def qa_subscription_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.qa_report(Warehouse.load(spark, source_dir).standard_checks())
+    return checks.qa_report(Warehouse.load(spark, source_dir).materialized().standard_checks())
 
 
 # Analytics ------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -37,3 +37,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def default_warehouse_root(spark: SparkSession, schema: str) -> str:
     """Storage root of a warehouse schema: ``<warehouse dir>/<schema>.tables``."""
     return os.path.join(warehouse_dir(spark), f"{schema}.tables")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage of an intermediate that several reports read, so it is computed
+    once; survives executor loss, unlike a cached or locally checkpointed copy.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_run_dir(spark, "materialized"), name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -41,5 +41,6 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_dedup_limits_each_group_before_the_shuffle(spark):
-    plan = _plan(jobs.dedup_transactions(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in plan
+    plan = jobs.dedup_transactions(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2
+    assert "Partial" in plan and "Final" in plan
