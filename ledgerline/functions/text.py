@@ -49,22 +49,34 @@ def id_digits(c: str | Column) -> Column:
     return F.regexp_replace(col(c), "[^0-9]", "")
 
 
+def significant_digits(tx_id: str | Column) -> Column:
+    """The id's digits without leading zeros: '' for zero or no digits, NULL for NULL."""
+    return F.ltrim(id_digits(tx_id), F.lit("0"))
+
+
 def id_number_order(tx_id: str | Column) -> list[Column]:
     """Sort keys that order ids by the whole number formed by their digits.
 
-    The number may have any size, so it is compared as text: first by the length of
-    its digits without leading zeros, then by those digits. Ids without digits, and
-    NULL ids, come after all others. Every key is non-NULL so the order is total
-    together with a final tie-break on the id itself.
+    The number may have any size, so it is compared by the count of its significant
+    digits first, then by value: as a bigint when it has at most 18 digits (the usual
+    case, a cheap fixed-width comparison) and as digit text beyond that. Ids without
+    digits, and NULL ids, come after all others. Combined with a final tie-break on
+    the id itself the order is total.
     """
     digits = id_digits(tx_id)
-    significant = F.coalesce(F.regexp_replace(digits, "^0+", ""), F.lit(""))
+    significant = significant_digits(tx_id)
+    width = F.coalesce(F.length(significant), F.lit(0))
     no_number = F.when(F.length(digits) > 0, F.lit(0)).otherwise(F.lit(1))
-    return [no_number, F.length(significant), significant]
+    return [
+        no_number,
+        width,
+        F.when(width <= 18, F.concat(F.lit("0"), F.coalesce(significant, F.lit(""))).cast("bigint")),
+        F.when(width > 18, significant),
+    ]
 
 
 def id_number_exceeds_bigint(tx_id: str | Column) -> Column:
     """True when the digits of the id form a number above 9223372036854775807."""
-    significant = F.regexp_replace(id_digits(trim_spaces(tx_id)), "^0+", "")
+    significant = significant_digits(trim_spaces(tx_id))
     n = F.length(significant)
     return (n > 19) | ((n == 19) & (significant > F.lit("9223372036854775807")))

@@ -26,6 +26,11 @@ from ledgerline.functions.text import (
 )
 
 TX_GROUP = ["sub_id", "tx_date", "status"]
+# The same group keys in the order windows sort by. Spark sorts on a binary prefix of
+# the first key; ids share long common prefixes ("SB000000..."), so a leading
+# sub_id makes every comparison fall back to the full row, while a leading date
+# (an integer prefix) separates almost all rows at once.
+TX_WINDOW_KEYS = ["tx_date", "sub_id", "status"]
 NUMERIC = "numeric"
 LEXICAL = "lexical"
 
@@ -126,7 +131,7 @@ def dedup_transactions(raw_transactions: DataFrame, ordering: str = NUMERIC) ->
     one row per task in the exchange. Groups are keyed by the day as well as the
     subscription, so a subscription with many payments spreads over many groups.
     """
-    w = Window.partitionBy(*TX_GROUP).orderBy(*survivor_order(ordering))
+    w = Window.partitionBy(*TX_WINDOW_KEYS).orderBy(*survivor_order(ordering))
     return (
         keyed_transactions(raw_transactions)
         .withColumn("_rank", F.row_number().over(w))
@@ -152,7 +157,7 @@ def dedup_dropped_rows(raw_transactions: DataFrame, ordering: str = NUMERIC) ->
         parse_iso_date("tx_date").alias("_date"),
         trim_spaces("status").alias("_status"),
     )
-    w = Window.partitionBy("_sub", "_date", "_status").orderBy(*survivor_order(ordering))
+    w = Window.partitionBy("_date", "_sub", "_status").orderBy(*survivor_order(ordering))
     return (
         keyed.select(
             "tx_id",

@@ -64,10 +64,20 @@ def subscription_missed_months(subscriptions: DataFrame, transactions: DataFrame
     return running.join(paid, ["sub_id", "month_start"], "left_anti").select("sub_id", "month_start")
 
 
-def ordered_listing(transactions: DataFrame) -> DataFrame:
-    """T sorted by sub_id, tx_date and tx_id, ascending with NULLs last."""
-    return transactions.orderBy(
-        F.col("sub_id").asc_nulls_last(),
-        F.col("tx_date").asc_nulls_last(),
-        F.col("tx_id").asc_nulls_last(),
-    )
+# Review orders of the listed tables: each key ascending, NULLs last.
+LISTING_ORDERS = {
+    "transactions_clean": ("sub_id", "tx_date", "tx_id"),
+    "dq_issues": ("issue_type", "sub_id"),
+    "dm_sales_performance": ("sub_id",),
+    "mrr": ("month_start",),
+    "cumulative_ltv": ("customer_id", "month_start"),
+}
+
+
+def ordered_listing(df: DataFrame, table: str = "transactions_clean") -> DataFrame:
+    """A table sorted for review in its fixed order (see ``LISTING_ORDERS``).
+
+    The global sort range-partitions the rows, so it runs on all executors; the
+    order is part of the result.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in LISTING_ORDERS[table]])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.periods import month_start
-from ledgerline.operators.cleaning import NUMERIC, TX_GROUP, keyed_transactions, survivor_order
+from ledgerline.operators.cleaning import NUMERIC, TX_WINDOW_KEYS, keyed_transactions, survivor_order
 from ledgerline.plans.storage import shared_work_dir
 from ledgerline.schemas import TRANSACTIONS
 
@@ -54,7 +54,7 @@ def merged_months(spark: SparkSession, batch_raw: DataFrame, path: str, ordering
     months = batch.select(MONTH_KEY).distinct()
     current = read_partitioned(spark, path, _table_schema()).join(months, MONTH_KEY, "left_semi")
     candidates = current.select(*batch.columns).unionByName(batch)
-    w = Window.partitionBy(*TX_GROUP).orderBy(*survivor_order(ordering))
+    w = Window.partitionBy(*TX_WINDOW_KEYS).orderBy(*survivor_order(ordering))
     return (
         candidates.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
