@@ -83,29 +83,63 @@ def monthly_spend_amortized(customers, subscriptions, transactions) -> DataFrame
     return monthly_spend(customers, subscriptions, transactions, AMORTIZED)
 
 
+def by_customer(*extra: str) -> Window:
+    """A window per customer (and ``extra`` keys), led by a 64-bit hash of the id.
+
+    Customer ids share long common prefixes, which make Spark's prefix-based sort
+    fall back to full comparisons; a leading hash gives every row a distinct
+    integer prefix. The hash adds no grouping: rows still cluster by customer_id.
+    """
+    return Window.partitionBy(F.xxhash64("customer_id"), "customer_id", *extra)
+
+
 def ltv_series(customers: DataFrame, subscriptions: DataFrame, transactions: DataFrame, as_of=None, basis: str = CASH) -> DataFrame:
     """Zero-filled monthly spend and its running total per customer, plus ``cohort_month``.
 
-    Spend outside the customer's calendar (before signup or after the as_of month) is
-    dropped by the left join, not carried. The running sum is over exact twelfths.
+    Calendar rows (one per customer and month from signup to the as_of month) and
+    spend rows (one per customer and payment month inside that range; spend outside
+    it is dropped, not carried) are stacked and shuffled once by customer. Two
+    windows over that one partitioning give the month's spend and the running
+    total; the calendar row sorts after the spend row of its month. The running sum
+    is over exact twelfths.
     """
-    calendar = customer_months(customers, as_of)
-    spend = _spend_twelfths(customers, subscriptions, transactions, basis).select(
-        "customer_id", "month_start", "spend12"
+    asof_month = month_start(date_lit(as_of))
+    no_spend = F.lit(None).cast("decimal(38,2)")
+    calendar = customers.select(
+        "customer_id",
+        "company_name",
+        F.explode(month_series(month_start("signup_date"), asof_month)).alias("month_start"),
+        no_spend.alias("spend12"),
+        F.lit(1).alias("_calendar"),
+    )
+    spend = (
+        _spend_twelfths(customers, subscriptions, transactions, basis)
+        .where(F.col("month_start").between(F.col("signup_month"), asof_month))
+        .select(
+            "customer_id",
+            F.lit(None).cast("string").alias("company_name"),
+            "month_start",
+            F.col("spend12").cast("decimal(38,2)").alias("spend12"),
+            F.lit(0).alias("_calendar"),
+        )
     )
-    spend12 = F.coalesce(F.col("spend12"), F.lit(0))
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy("month_start")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = by_customer().orderBy("month_start", "_calendar").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    return calendar.join(spend, ["customer_id", "month_start"], "left").select(
+    rows = calendar.unionByName(spend).select(
+        "*",
+        F.sum("spend12").over(by_customer("month_start")).alias("_month12"),
+        F.sum("spend12").over(running).alias("_cum12"),
+        F.min("month_start").over(by_customer()).alias("cohort_month"),
+    )
+    zero = F.lit(0).cast("decimal(38,2)")
+    return rows.where(F.col("_calendar") == 1).select(
         "customer_id",
         "company_name",
         "month_start",
-        from_twelfths(spend12).alias("monthly_spend"),
-        from_twelfths(F.sum(spend12).over(w)).alias("cumulative_ltv"),
-        F.min("month_start").over(Window.partitionBy("customer_id")).alias("cohort_month"),
+        from_twelfths(F.coalesce(F.col("_month12"), zero)).alias("monthly_spend"),
+        from_twelfths(F.coalesce(F.col("_cum12"), zero)).alias("cumulative_ltv"),
+        "cohort_month",
     )
 
 

@@ -131,28 +131,34 @@ def mrr_movements(subscriptions: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def active_subscriptions_by_month(subscriptions: DataFrame, as_of=None) -> DataFrame:
-    """Per month: subscriptions touching it and distinct (non-NULL) customers behind them.
+def customer_islands(subscriptions: DataFrame, as_of=None) -> DataFrame:
+    """Each customer's activity as disjoint month ranges: (customer_id, lo, hi, island).
 
-    A customer's subscriptions are first merged into disjoint month ranges (gaps and
-    islands in one window per customer), so each customer counts once per month
-    without expanding any subscription into months.
+    A customer is active in a month when one of its subscriptions touches it. Its
+    subscriptions' month ranges are merged by gaps and islands in one window per
+    customer (ranges that overlap or touch form one island); ``island`` numbers them
+    from 1 in time order. Subscriptions without a customer_id are left out.
     """
-    iv = subscription_intervals(subscriptions, as_of)
-    subs = covering_totals(iv.select("lo", "hi"), [])
-    w = Window.partitionBy("customer_id").orderBy("lo", "hi")
+    iv = subscription_intervals(subscriptions, as_of).where(F.col("customer_id").isNotNull())
+    w = Window.partitionBy(F.xxhash64("customer_id"), "customer_id").orderBy("lo", "hi")
     prev_hi = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts_island = prev_hi.isNull() | (F.col("lo") > F.add_months(prev_hi, 1))
-    islands = (
-        iv.where(F.col("customer_id").isNotNull())
-        .select("customer_id", "lo", "hi", starts_island.cast("int").alias("_new"))
-        .withColumn(
-            "_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-        .groupBy("customer_id", "_island")
+    return (
+        iv.select("customer_id", "lo", "hi", starts_island.cast("int").alias("_new"))
+        .withColumn("island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("customer_id", "island")
         .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     )
-    custs = covering_totals(islands.select("lo", "hi"), [])
+
+
+def active_subscriptions_by_month(subscriptions: DataFrame, as_of=None) -> DataFrame:
+    """Per month: subscriptions touching it and distinct (non-NULL) customers behind them.
+
+    Customers are counted over their merged activity islands, so each customer
+    counts once per month without expanding any subscription into months.
+    """
+    subs = covering_totals(subscription_intervals(subscriptions, as_of).select("lo", "hi"), [])
+    custs = covering_totals(customer_islands(subscriptions, as_of).select("lo", "hi"), [])
     return subs.join(custs.withColumnRenamed("n", "c"), "month_start", "left").select(
         "month_start",
         F.col("n").cast("bigint").alias("active_subscriptions"),
@@ -160,6 +166,57 @@ def active_subscriptions_by_month(subscriptions: DataFrame, as_of=None) -> DataF
     )
 
 
+def customer_movements(subscriptions: DataFrame, as_of=None) -> DataFrame:
+    """Customer-count bridge per month, with no gaps from the first active month to the last.
+
+    active_customers have a subscription touching the month; new_customers start
+    their first activity in it; reactivated_customers come back after at least one
+    inactive month; churned_customers were active in the previous month and are not
+    in this one. Law: active = previous active + new + reactivated - churned.
+    """
+    islands = customer_islands(subscriptions, as_of)
+    first = F.col("island") == 1
+    starts = islands.select(
+        F.col("lo").alias("m"),
+        first.cast("int").alias("new"),
+        (~first).cast("int").alias("back"),
+        F.lit(0).alias("gone"),
+    )
+    ends = islands.select(
+        F.add_months("hi", 1).alias("m"), F.lit(0).alias("new"), F.lit(0).alias("back"), F.lit(1).alias("gone")
+    )
+    per_month = starts.unionByName(ends).groupBy("m").agg(
+        F.sum("new").alias("new"), F.sum("back").alias("back"), F.sum("gone").alias("gone")
+    )
+    # One row per change month, bounded by the calendar: one ordered window suffices.
+    w = Window.orderBy("m")
+    running = per_month.select(
+        "m",
+        "new",
+        "back",
+        "gone",
+        F.sum(F.col("new") + F.col("back") - F.col("gone"))
+        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("active"),
+        F.lead("m").over(w).alias("next_m"),
+    )
+    spans = running.where(F.col("next_m").isNotNull()).select(
+        "new",
+        "back",
+        "gone",
+        "active",
+        F.posexplode(month_series(F.col("m"), F.add_months("next_m", -1))).alias("pos", "month_start"),
+    )
+    on_change = F.col("pos") == 0
+    return spans.select(
+        "month_start",
+        F.col("active").cast("bigint").alias("active_customers"),
+        F.when(on_change, F.col("new")).otherwise(F.lit(0)).cast("bigint").alias("new_customers"),
+        F.when(on_change, F.col("back")).otherwise(F.lit(0)).cast("bigint").alias("reactivated_customers"),
+        F.when(on_change, F.col("gone")).otherwise(F.lit(0)).cast("bigint").alias("churned_customers"),
+    )
+
+
 def subscription_status_snapshot(subscriptions: DataFrame, as_of=None) -> DataFrame:
     """Each subscription's state on as_of: invalid, future, ended or active."""
     d = date_lit(as_of)

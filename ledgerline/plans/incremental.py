@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.periods import month_start
 from ledgerline.operators.cleaning import NUMERIC, TX_WINDOW_KEYS, keyed_transactions, survivor_order
-from ledgerline.plans.storage import shared_work_dir
+from ledgerline.plans.storage import materialize
 from ledgerline.schemas import TRANSACTIONS
 
 MONTH_KEY = "tx_month"
@@ -65,11 +65,11 @@ def merged_months(spark: SparkSession, batch_raw: DataFrame, path: str, ordering
 def merge_transactions_batch(spark: SparkSession, batch_raw: DataFrame, path: str, ordering: str = NUMERIC) -> None:
     """Upsert one batch of raw payments into the table at ``path``.
 
-    The merged months are checkpointed (in the session's shared checkpoint folder)
-    before the overwrite, because they are read from the partitions being replaced.
+    The merged months are first written once as Parquet under the session's shared
+    work folder and read back, because they are read from the partitions being
+    replaced.
     """
-    shared_work_dir(spark)
-    merged = merged_months(spark, batch_raw, path, ordering).checkpoint(eager=True)
+    merged = materialize(merged_months(spark, batch_raw, path, ordering), "merged_months")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

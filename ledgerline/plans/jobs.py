@@ -223,6 +223,10 @@ def active_subscriptions_by_month(spark: SparkSession, source_dir: str) -> DataF
     return revenue.active_subscriptions_by_month(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
 
 
+def customer_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.customer_movements(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
+
+
 def subscription_status_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.subscription_status_snapshot(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
 

@@ -26,7 +26,7 @@ from ledgerline.plans.incremental import (
     read_partitioned,
     read_transactions_table,
 )
-from ledgerline.plans.storage import shared_work_dir
+from ledgerline.plans.storage import materialize, shared_work_dir
 from ledgerline.schemas import ISSUE_COLUMNS, RAW_SCHEMAS
 
 
@@ -167,9 +167,9 @@ def transaction_issue_stream(
 
     def process(batch: DataFrame, _epoch: int) -> None:
         months = cleaning.keyed_transactions(batch).select(month_key(F.col("tx_date")).alias(MONTH_KEY)).distinct()
-        months = months.checkpoint(eager=True)
+        months = materialize(months, "batch_months")
         merge_transactions_batch(spark, batch, transactions_path)
-        issues = _issue_months(spark, transactions_path, subscriptions, months).checkpoint(eager=True)
+        issues = materialize(_issue_months(spark, transactions_path, subscriptions, months), "batch_issues")
         (
             issues.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -228,8 +228,8 @@ def subscription_mrr_stream(
             current.unionByName(fresh)
             .groupBy("bucket", "sub_id")
             .agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-            .checkpoint(eager=True)
         )
+        merged = materialize(merged, "subscription_state")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             state_path
         )
