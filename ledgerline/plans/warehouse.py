@@ -241,6 +241,33 @@ def qa_from_tables(spark: SparkSession, layout: Layout, as_of=None) -> DataFrame
     )
 
 
+def write_clustered_table(
+    df: DataFrame,
+    layout: Layout,
+    name: str,
+    bucket_by: str | None = None,
+    buckets: int = 0,
+    sort_by: tuple[str, ...] = (),
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Replace one catalog table, laid out for its joins and filters.
+
+    ``bucket_by`` with ``buckets`` hashes rows into a fixed number of files per
+    partition, so joins between tables bucketed alike on the key need no shuffle;
+    ``sort_by`` orders rows within each bucket, so range filters skip row groups;
+    ``partition_by`` splits the table into folders, so filters on it prune whole
+    partitions. The layout changes no value.
+    """
+    writer = df.write.mode("overwrite").format("parquet").option("path", layout.location(name))
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by)
+        if sort_by:
+            writer = writer.sortBy(*sort_by)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(layout.table(name))
+
+
 def write_clustered(
     spark: SparkSession,
     raw: RawTables,
@@ -248,29 +275,26 @@ def write_clustered(
     buckets: int,
     run_ts=None,
 ) -> DataFrame:
-    """Store the tables laid out for their joins and filters.
+    """Store the warehouse tables laid out for their joins and filters.
 
     Subscriptions and payments are bucketed by sub_id into the same number of
     buckets, so joining them needs no shuffle; payments are sorted by tx_date
-    within each bucket, so date ranges skip row groups; customers are bucketed by
-    customer_id; the issue log is partitioned by issue_type, so reading one rule's
-    issues prunes the others. Returns the row counts read back.
+    within each bucket; customers are bucketed by customer_id; the issue log is
+    partitioned by issue_type, so reading one rule's issues prunes the others.
+    Returns the row counts read back.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
-    c = cleaning.clean_customers(raw.customers)
-    s = cleaning.clean_subscriptions(raw.subscriptions)
-    t = cleaning.dedup_transactions(raw.transactions)
-
-    def save(df: DataFrame, name: str, writer) -> None:
-        writer(df.write.mode("overwrite").format("parquet").option("path", layout.location(name))).saveAsTable(
-            layout.table(name)
-        )
-
-    save(c, "customers", lambda w: w.bucketBy(buckets, "customer_id").sortBy("customer_id"))
-    save(s, "subscriptions", lambda w: w.bucketBy(buckets, "sub_id").sortBy("sub_id"))
-    save(t, "transactions_clean", lambda w: w.bucketBy(buckets, "sub_id").sortBy("tx_date"))
-    c2, s2, t2 = _written(spark, layout)
-    save(quality.dq_issue_log(c2, s2, t2, run_ts), "dq_issues", lambda w: w.partitionBy("issue_type"))
+    write_clustered_table(
+        cleaning.clean_customers(raw.customers), layout, "customers", "customer_id", buckets, ("customer_id",)
+    )
+    write_clustered_table(
+        cleaning.clean_subscriptions(raw.subscriptions), layout, "subscriptions", "sub_id", buckets, ("sub_id",)
+    )
+    write_clustered_table(
+        cleaning.dedup_transactions(raw.transactions), layout, "transactions_clean", "sub_id", buckets, ("tx_date",)
+    )
+    c, s, t = _written(spark, layout)
+    write_clustered_table(quality.dq_issue_log(c, s, t, run_ts), layout, "dq_issues", partition_by=("issue_type",))
     return row_counts(spark, layout, list(TABLES))
 
 

@@ -80,6 +80,24 @@ def load_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawT
     )
 
 
+def load_raw_tables(spark: SparkSession, database: str | None = None) -> RawTables:
+    """The three exports from catalog tables ``[database.]raw_customers`` and so on,
+    checked against their declared schemas and projected to the declared columns."""
+
+    def table(name: str) -> DataFrame:
+        qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
+        df = spark.table(qualified)
+        declared = RAW_SCHEMAS[name]
+        check_raw_schema(df.schema, declared, name)
+        return df.select(*[F.col(f.name) for f in declared.fields])
+
+    return RawTables(
+        customers=table("raw_customers"),
+        subscriptions=table("raw_subscriptions"),
+        transactions=table("raw_transactions"),
+    )
+
+
 def raw_from_rows(
     spark: SparkSession,
     customers: Iterable[tuple] = (),

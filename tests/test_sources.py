@@ -34,3 +34,17 @@ def test_mistyped_column_is_an_error(spark, tmp_path):
     ).write.parquet(path)
     with pytest.raises(RawSchemaError, match="tx_date"):
         read_raw_table(spark, path, "raw_transactions")
+
+
+def test_raw_tables_from_the_catalog(spark, tmp_path):
+    from ledgerline.sources.raw import load_raw_tables
+
+    raw = load_raw(spark, data_dir("sf0.001"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS crm_exports")
+    for name, df in raw.by_name().items():
+        df.withColumn("extra", df[df.columns[0]]).write.mode("overwrite").option(
+            "path", str(tmp_path / name)
+        ).saveAsTable(f"crm_exports.{name}")
+    from_catalog = load_raw_tables(spark, "crm_exports")
+    assert from_catalog.transactions.columns == RAW_TRANSACTIONS.names
+    assert from_catalog.transactions.count() == raw.transactions.count()
