@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.islands import number_islands
 from ledgerline.functions.money import from_twelfths, monthly_twelfths
 from ledgerline.functions.periods import (
     covering_totals,
@@ -132,22 +133,25 @@ def mrr_movements(subscriptions: DataFrame, as_of=None) -> DataFrame:
 
 
 def customer_islands(subscriptions: DataFrame, as_of=None) -> DataFrame:
-    """Each customer's activity as disjoint month ranges: (customer_id, lo, hi, island).
+    """Each customer's activity as disjoint month ranges: (customer_id, island, lo, hi).
 
     A customer is active in a month when one of its subscriptions touches it. Its
-    subscriptions' month ranges are merged by gaps and islands in one window per
-    customer (ranges that overlap or touch form one island); ``island`` numbers them
-    from 1 in time order. Subscriptions without a customer_id are left out.
+    subscriptions' month ranges, sorted by first month, are merged where they overlap
+    or touch; ``island`` numbers the merged ranges from 1 in time order. The
+    numbering is balanced even for a customer with a very large number of
+    subscriptions (see ``number_islands``). Subscriptions without a customer_id are
+    left out.
     """
     iv = subscription_intervals(subscriptions, as_of).where(F.col("customer_id").isNotNull())
-    w = Window.partitionBy(F.xxhash64("customer_id"), "customer_id").orderBy("lo", "hi")
-    prev_hi = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts_island = prev_hi.isNull() | (F.col("lo") > F.add_months(prev_hi, 1))
-    return (
-        iv.select("customer_id", "lo", "hi", starts_island.cast("int").alias("_new"))
-        .withColumn("island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("customer_id", "island")
-        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    numbered = number_islands(
+        iv.select("customer_id", "sub_id", "lo", "hi"),
+        "customer_id",
+        [F.col("lo"), F.col("hi"), F.col("sub_id")],
+        start=F.col("lo"),
+        reach=F.add_months("hi", 1),
+    )
+    return numbered.groupBy("customer_id", F.col("_island").alias("island")).agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
 
 
