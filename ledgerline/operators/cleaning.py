@@ -145,54 +145,36 @@ def dedup_transactions_lexical(raw_transactions: DataFrame) -> DataFrame:
     return dedup_transactions(raw_transactions, LEXICAL)
 
 
-def _survivor_key(ordering: str) -> Column:
-    """A struct whose minimum over a group's raw rows is its survivor.
-
-    The survivor order, then the raw sub_id, tx_date and status as final
-    tie-breakers (NULLs last), so even rows that tie on tx_id pick one fixed row.
-    """
-    if ordering == NUMERIC:
-        head = id_number_order(F.col("tx_id"))
-    elif ordering == LEXICAL:
-        head = []
-    else:
-        raise ValueError(f"unknown duplicate ordering {ordering!r}")
-    tail = []
-    for c in ("tx_id", "sub_id", "tx_date", "status"):
-        tail += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*head, *tail)
-
-
 def dedup_dropped_rows(raw_transactions: DataFrame, ordering: str = NUMERIC) -> DataFrame:
     """Every raw payment that deduplication removed, with the tx_id kept in its group.
 
     Columns other than kept_tx_id are the dropped row's raw text. A group of n raw
-    rows yields n - 1 rows. Two aggregations with map-side combining do the work:
-    the survivor of each group, and each distinct raw row with its number of copies.
-    Joining them per group and expanding the copies back gives the dropped rows, so
-    a group made of a very large number of identical copies travels as one row.
+    rows yields n - 1 rows. Identical raw rows are first collapsed into one row with
+    a copy count (a hash aggregation with map-side combining, so a group made of a
+    huge number of re-delivered copies travels as one row); the distinct rows are
+    then ranked per group, and each row's copies are expanded back, less the one
+    copy that survives.
     """
     raw_cols = ["tx_id", "sub_id", "tx_date", "status"]
-    group = ["_date", "_sub", "_status"]
-    keyed = raw_transactions.select(
-        *raw_cols,
+    copies = raw_transactions.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = copies.select(
+        "*",
         parse_iso_date("tx_date").alias("_date"),
         trim_spaces("sub_id").alias("_sub"),
         trim_spaces("status").alias("_status"),
     )
-    survivors = keyed.groupBy(*group).agg(
-        F.min_by(F.struct(*raw_cols), _survivor_key(ordering)).alias("_kept")
-    ).select(*[F.col(g).alias(f"k{g}") for g in group], "_kept")
-    copies = keyed.groupBy(*group, *raw_cols).agg(F.count(F.lit(1)).alias("_n"))
-    joined = copies.join(
-        survivors,
-        [copies[g].eqNullSafe(survivors[f"k{g}"]) for g in group],
+    tie_break = [F.col(c).asc_nulls_last() for c in ("sub_id", "tx_date", "status")]
+    w = Window.partitionBy("_date", "_sub", "_status").orderBy(*survivor_order(ordering), *tie_break)
+    ranked = keyed.select(
+        *raw_cols,
+        "_n",
+        F.row_number().over(w).alias("_rank"),
+        F.first("tx_id").over(w).alias("kept_tx_id"),
     )
-    is_kept = F.struct(*raw_cols).eqNullSafe(F.col("_kept"))
-    dropped = F.col("_n") - F.when(is_kept, F.lit(1)).otherwise(F.lit(0))
-    return joined.where(dropped > 0).select(
+    dropped = F.col("_n") - F.when(F.col("_rank") == 1, F.lit(1)).otherwise(F.lit(0))
+    return ranked.where(dropped > 0).select(
         *raw_cols,
-        F.col("_kept.tx_id").alias("kept_tx_id"),
+        "kept_tx_id",
         F.explode(F.sequence(F.lit(1), dropped.cast("int"))).alias("_copy"),
     ).drop("_copy")
 
