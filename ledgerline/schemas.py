@@ -1,6 +1,6 @@
 """Schemas of the raw CRM exports, the warehouse tables and the report outputs.
 
-Raw exports are all-text by contract: every column is a nullable string and gets its
+Raw exports are all text: every column is a nullable string and gets its
 type only when the cleaning operators load it. Warehouse and report schemas are fixed
 here so that every writer and reader agrees on names, order and types.
 """
