@@ -100,7 +100,9 @@ def qa_ltv_non_decreasing(ltv: DataFrame) -> DataFrame:
     With no month pairs at all the check passes, yet its details say
     'decrease found', as the original report does.
     """
-    w = Window.partitionBy("customer_id").orderBy("month_start")
+    # Led by the same id hash as the LTV series' windows, so the series' partitioning
+    # and sort order are reused instead of shuffling again.
+    w = Window.partitionBy(F.xxhash64("customer_id"), "customer_id").orderBy("month_start")
     pairs = ltv.select(
         F.col("cumulative_ltv"), F.lag("cumulative_ltv").over(w).alias("_prev"),
         F.lag("month_start").over(w).alias("_prev_month"),
