@@ -44,3 +44,17 @@ def test_dedup_limits_each_group_before_the_shuffle(spark):
     plan = jobs.dedup_transactions(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("WindowGroupLimit") == 2
     assert "Partial" in plan and "Final" in plan
+
+
+def test_islands_are_numbered_over_range_blocks(spark):
+    from ledgerline.operators import analytics
+
+    w = jobs.Warehouse.load(spark, data_dir("sf0.001"))
+    plans = [
+        _plan(analytics.renewal_chains(w.subscriptions, "2026-06-30")),
+        _plan(jobs.customer_movements(spark, data_dir("sf0.001"))),
+    ]
+    for plan in plans:
+        # Windows run per (customer, block), never per customer alone.
+        assert "_block" in plan
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
