@@ -1,12 +1,14 @@
 """Where jobs keep the files they write.
 
-Jobs that cut lineage or keep state write under the shared folder the cluster names
-in ``spark.checkpoint.dir``. When a session has none (a local run or a test), one is
-set under the session's warehouse folder, never in a machine-local temp folder.
+Jobs that cut lineage or keep state write under the shared folder the cluster names in
+``spark.checkpoint.dir``. Only a session whose executors run in the driver's own process may do
+without one: it then gets a folder under its warehouse. A session on a cluster that names no
+shared folder is refused, since executors on other machines could not read each other's files.
 """
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 
@@ -18,13 +20,16 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse folder when unset."""
+    """The session's checkpoint folder; local sessions get one under the warehouse when unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or os.path.join(warehouse_dir(spark), "_checkpoints")
+    target = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not target:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        target = os.path.join(warehouse_dir(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
@@ -45,7 +50,51 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage of an intermediate that several reports read, so it is computed
     once; survives executor loss, unlike a cached or locally checkpointed copy.
     """
-    spark = df.sparkSession
-    path = os.path.join(new_run_dir(spark, "materialized"), name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return Scratch(df.sparkSession, "materialized").save(df, name)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system that holds it. Callers pass only folders they made."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class Scratch:
+    """Intermediates of one run, in a folder of its own, dropped as soon as nobody reads them.
+
+    As a context manager it deletes the whole folder at the end; without one, what the returned
+    DataFrame still reads stays, and the rest goes by ``drop``.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = new_run_dir(spark, job)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        delete_folder(self.spark, self.folder)
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.folder, name)
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet under ``name`` and read it back."""
+        df.write.mode("errorifexists").parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+    def drop(self, *names: str) -> None:
+        """Delete intermediates of this run by name."""
+        for name in names:
+            delete_folder(self.spark, self.path(name))
+
+    def release_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished jobs now.
+
+        It does so once the driver has collected the garbage that refers to them, which a driver
+        with much free memory may put off until the executors' disks are full.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
