@@ -1,0 +1,41 @@
+"""Connected components of a graph in Spark, by alternating star contraction.
+
+Each round hangs every node's larger neighbours on its smallest one, then does the same among the
+smaller ones. Edges never outgrow the input's, a hub with any number of neighbours is split by
+adaptive joins, and the rounds grow with the logarithm of the graph.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.plans.storage import Scratch
+
+
+def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """(id, component) for every node of edges (a, b); the component is its smallest node.
+
+    Edges may repeat, point either way or at their own node; no null ends. Nodes without an edge don't
+    appear. The result is kept in `scratch` under a name that starts with `name`.
+    """
+    tidy = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    now, at, state = scratch.save(tidy, f"{name}-0"), 0, None
+    while True:
+        found = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if found == state or not found[0]:
+            return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            )
+        state, before, at = found, f"{name}-{at}", at + 1
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _hang(both, "b > a")
+        now = scratch.save(_hang(large, "b < a"), f"{name}-{at}")
+        scratch.drop(before)
+
+
+def _hang(edges: DataFrame, which: str) -> DataFrame:
+    """Hang the neighbours b that `which` picks on the smallest node among a and its neighbours."""
+    least = edges.groupBy("a").agg(F.min("b").alias("_b")).select("a", F.least("a", "_b").alias("least"))
+    moved = edges.where(which).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    if which == "b < a":
+        moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
+    return moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
