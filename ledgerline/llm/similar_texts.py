@@ -4,7 +4,7 @@ The join is exact. Its steps keep dissimilar documents apart before any pair is
 
 1. Texts with equal sets form a class, and only its smallest document goes on.
 2. Two similar sets must share one of their first few tokens in any fixed order. Documents that share
-   such a token are routed into one cell. Tokens that many documents have come last in the order.
+   such a token are routed into one cell. The order puts rare tokens first, so few are shared by chance.
 3. In each cell a signature tree finds the links. Cells of any size are cut into blocks: each block is
    first joined with one hub block, which links up groups of near copies at linear cost; then whatever
    isn't in the cell's largest group is joined with all its blocks.
@@ -14,10 +14,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import binary_lists, slices
+from ledgerline.llm.batches import binary_lists, pack, slices, unpack
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.signature_tree import SignatureTree
 from ledgerline.llm.words import mix, split_words, window_hashes, word_hashes
@@ -28,6 +28,8 @@ BLOCK = 512
 #: A token in more than this share of the documents comes last in the order. The list of such tokens
 #: has at most (mean set size / share) entries, whatever the number of documents.
 COMMON = 0.005
+#: Tokens of the corpus for each bucket in which documents' tokens meet.
+BUCKET_TOKENS = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,30 +54,6 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[new], np.bincount(owner[new], minlength=len(counts))
 
 
-def common_tokens(documents: DataFrame, width: int) -> np.ndarray:
-    """Tokens that more than COMMON of the documents have, sorted.
-
-    A token that common is as common in some batch of documents, so batches report only those.
-    """
-
-    def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens, _ = shingle_sets(batch.column("text"), width)
-            token, n = np.unique(tokens, return_counts=True)
-            often = n > max(2, COMMON * batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(token[often], 0).view(np.int64)), pa.array(np.append(n[often], 0)), pa.array(np.append(n[often] * 0, batch.num_rows))],
-                names=["token", "n", "documents"],
-            )
-
-    found = documents.select("text").mapInArrow(frequent, "token long, n long, documents long").groupBy("token").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    found = found.where(F.col("n") + F.col("documents") > 0)
-    # The rows for token 0 carry the number of documents; the list is short for any corpus.
-    table = found.toArrow()
-    often = table["n"].to_numpy() > COMMON * table["documents"].to_numpy().sum()
-    return np.sort(table["token"].to_numpy()[often].view(np.uint64))
-
-
 def similar_classes(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for documents (doc_id, text).
 
@@ -85,41 +63,21 @@ def similar_classes(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     scratch = Scratch(documents.sparkSession, "similar_texts")
     documents = documents.select("doc_id", "text")
-    late = documents.sparkSession.sparkContext.broadcast(common_tokens(documents, width))
-
-    def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens, sizes = shingle_sets(batch.column("text"), width)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(tokens ^ np.uint64(0x5851F42D4C957F2D)))])
-            other = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(tokens + np.uint64(0x14057B7EF767814F)))])
-            ends = np.cumsum(sizes)
-            kept = sizes - -(-percent * sizes // 100) + (sizes > 0)
-            order = np.lexsort((np.isin(tokens, late.value), owner))  # stable: common tokens go last
-            place = np.arange(len(tokens)) - np.repeat(ends - sizes, sizes)
-            prefix = tokens[order][place < np.repeat(kept, sizes)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), pa.array(sizes),
-                    *[pa.array((t[ends] - t[ends - sizes]).view(np.int64)) for t in (total, other)],
-                    binary_lists(prefix.view(np.int64), kept),
-                ],
-                names=["doc_id", "n_shingles", "sum1", "sum2", "prefix"],
-            )
-
-    sets = scratch.save(documents.mapInArrow(summaries, "doc_id long, n_shingles long, sum1 long, sum2 long, prefix array<long>"), "sets")
+    first = scratch.save(_summaries(documents, width), "summaries")
+    sets = first.where("token IS NULL")
     equal = ["n_shingles", "sum1", "sum2"]
     classes = sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("head"))
     members = scratch.save(sets.select("doc_id", *equal).join(classes, equal, "left").select("doc_id", "n_shingles", "head"), "members")
+    size = sets.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    often = first.where("token IS NOT NULL").groupBy("token").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > COMMON * size[0])
+    common = np.sort(often.toArrow()["token"].to_numpy().view(np.uint64))
 
-    heads = members.where("doc_id = head").select("doc_id").distinct()
-    routes = scratch.save(sets.join(heads, "doc_id").select(F.explode("prefix").alias("token"), "doc_id"), "routes")
-    scratch.drop("sets")
+    routes = scratch.save(_routes(documents, common, int(size[1]), width, percent), "routes")
+    scratch.release_shuffles()
     hubs = routes.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub < _last").select("token", "hub")
     shared = routes.join(hubs, "token").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    cells = connected_components(shared, scratch, "cells")
-    scratch.drop("routes")
-    scratch.release_shuffles()
+    heads = members.where("doc_id = head").select(F.col("doc_id").alias("id")).distinct()
+    cells = connected_components(shared, scratch, "cells").join(heads, "id", "left_semi")
 
     links = _cell_links(documents, cells, scratch, width, percent)
     same = members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
@@ -128,6 +86,84 @@ def similar_classes(documents: DataFrame, width: int = 5, percent: int = 80) ->
     return members.join(reached, members["doc_id"] == reached["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _summaries(documents: DataFrame, width: int) -> DataFrame:
+    """Each document's set size and two sums that tell its set, and tokens that are common.
+
+    A token that more than COMMON of all documents have is as common in some batch of them, so
+    batches report only those (as rows with a token, counted in n_shingles).
+    """
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            tokens, sizes = shingle_sets(batch.column("text"), width)
+            ends = np.cumsum(sizes)
+            sums = [np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(tokens + np.uint64(c)))]) for c in (0x14057B7EF767814F, 0x5851F42D4C957F2D)]
+            sums = [pa.array((t[ends] - t[ends - sizes]).view(np.int64)) for t in sums]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), *sums, pa.nulls(len(sizes), pa.int64())], names=names)
+            token, n = np.unique(tokens, return_counts=True)
+            often = n > max(2, COMMON * batch.num_rows)
+            none = pa.nulls(int(often.sum()), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, pa.array(n[often]), none, none, pa.array(token[often].view(np.int64))], names=names)
+
+    names = ["doc_id", "n_shingles", "sum1", "sum2", "token"]
+    return documents.mapInArrow(summarise, ", ".join(f"{n} long" for n in names))
+
+
+def _routes(documents: DataFrame, common: np.ndarray, total: int, width: int, percent: int) -> DataFrame:
+    """(doc_id, token): the tokens by which similar documents are sure to meet.
+
+    The order of tokens is: those with a small hash, rarest first; other tokens; common ones. Of n
+    tokens the first n - ceil(percent * n / 100) + 1 are a document's prefix, and two similar
+    documents share one of them. Tokens that no other document has fill most prefixes, and lead
+    nowhere. To find them, documents send their tokens with a small hash, and more only where those
+    don't fill the prefix, packed by bucket. Equal sets in one batch are sent once.
+    """
+    reach = np.uint64(min(0.9, 2.2 * (1 - percent / 100)) * 2**64)
+    buckets = max(1, total // BUCKET_TOKENS)
+    late = documents.sparkSession.sparkContext.broadcast(common)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            tokens, sizes = shingle_sets(batch.column("text"), width)
+            ends = np.cumsum(sizes)
+            sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(tokens))])
+            new = np.zeros(len(sizes), dtype=bool)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            by_id = np.argsort(ids, kind="stable")
+            new[by_id[np.unique(np.stack([sizes, (sums[ends] - sums[ends - sizes]).view(np.int64)])[:, by_id], axis=1, return_index=True)[1]]] = True
+            prefix = sizes - -(-percent * sizes // 100) + (sizes > 0)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            rank = np.where(np.isin(tokens, late.value), 2, (tokens >= reach).astype(np.int64))
+            order = np.lexsort((rank, owner))  # stable, so by hash within a rank
+            tokens, rank = tokens[order], rank[order]
+            sent = np.maximum(np.bincount(owner[rank == 0], minlength=len(sizes)), prefix)
+            keep = (np.arange(len(tokens)) - np.repeat(ends - sizes, sizes) < np.repeat(sent, sizes)) & np.repeat(new, sizes)
+            tokens, owner, rank = tokens[keep], owner[keep], rank[keep]
+            # Common tokens are known to be shared: they needn't meet in one bucket.
+            bucket = np.where(rank == 2, buckets + owner % buckets, (mix(tokens) % np.uint64(buckets)).astype(np.int64))
+            order = np.argsort(bucket, kind="stable")
+            at = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
+            columns = (tokens, ids[owner], (sent - prefix)[owner].astype(np.int32), rank.astype(np.int8))
+            packed = [[pack(c[order[a:b]]) for a, b in zip(at, at[1:])] for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order[at[:-1]]]), *[pa.array(p, pa.binary()) for p in packed]], names=["bucket", "token", "doc_id", "spare", "rank"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        token, ids, spare, rank = (np.concatenate([unpack(x, kind) for x in table[name].to_pylist()]) for name, kind in (("token", np.uint64), ("doc_id", np.int64), ("spare", np.int32), ("rank", np.int8)))
+        order = np.argsort(token, kind="stable")
+        at = np.flatnonzero(np.diff(token[order], prepend=~token[order[:1]]))
+        n = np.zeros(len(token), dtype=np.int64)
+        n[order] = np.repeat(np.diff(np.append(at, len(token))), np.diff(np.append(at, len(token))))
+        keep = (n > 1) | (rank == 2)
+        place = (rank.astype(np.int64) << 40) + np.where(rank == 0, n, 0)
+        return pa.table({"doc_id": ids[keep], "token": token[keep].view(np.int64), "spare": spare[keep], "place": place[keep]})
+
+    sent = documents.mapInArrow(send, "bucket long, token binary, doc_id binary, spare binary, rank binary")
+    met = sent.groupBy("bucket").applyInArrow(meet, "doc_id long, token long, spare int, place long")
+    own = Window.partitionBy("doc_id")
+    ranked = met.withColumn("_n", F.row_number().over(own.orderBy("place", "token"))).withColumn("_shared", F.count("*").over(own))
+    return ranked.where("_n <= _shared - spare").select("doc_id", "token")
+
+
 def _cell_links(documents: DataFrame, cells: DataFrame, scratch: Scratch, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents of each cell."""
 
