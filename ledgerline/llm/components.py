@@ -5,7 +5,7 @@ smaller ones. Edges never outgrow the input's, a hub with any number of neighbou
 adaptive joins, and the rounds grow with the logarithm of the graph.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.plans.storage import Scratch
@@ -18,17 +18,22 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
     appear. The result is kept in `scratch` under a name that starts with `name`.
     """
     tidy = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    now, at, state = scratch.save(tidy, f"{name}-0"), 0, None
+
+    def save(frame: DataFrame, name: str) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        kept = scratch.save(frame.observe(seen, F.count(F.lit(1)).alias("edges"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), name)
+        return kept, seen.get
+
+    (now, found), at, state = save(tidy, f"{name}-0"), 0, None
     while True:
-        found = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
+        if found == state or not found["edges"]:
             return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
                 now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             )
         state, before, at = found, f"{name}-{at}", at + 1
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _hang(both, "b > a")
-        now = scratch.save(_hang(large, "b < a"), f"{name}-{at}")
+        now, found = save(_hang(large, "b < a"), f"{name}-{at}")
         scratch.drop(before)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import binary_lists, pack, slices, unpack
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.id_filter import id_filter, passes
 from ledgerline.llm.signature_tree import SignatureTree
 from ledgerline.llm.words import mix, split_words, window_hashes, word_hashes
 from ledgerline.plans.storage import Scratch
@@ -167,10 +168,14 @@ def _routes(documents: DataFrame, common: np.ndarray, total: int, width: int, pe
 def _cell_links(documents: DataFrame, cells: DataFrame, scratch: Scratch, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents of each cell."""
 
+    wanted = documents.sparkSession.sparkContext.broadcast(id_filter(cells))
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens, sizes = shingle_sets(batch.column("text"), width)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("cell"), batch.column("blocks"), binary_lists(tokens.view(np.int64), sizes)], names=["doc_id", "cell", "blocks", "tokens"])
+            batch = batch.filter(pa.array(passes(wanted.value, batch.column("doc_id").to_numpy(zero_copy_only=False))))
+            if batch.num_rows:
+                tokens, sizes = shingle_sets(batch.column("text"), width)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binary_lists(tokens.view(np.int64), sizes)], names=["doc_id", "tokens"])
 
     def joined(table: pa.Table) -> pa.Table:
         ids, cell = table["doc_id"].to_numpy(), table["cell"].to_numpy()
@@ -186,7 +191,7 @@ def _cell_links(documents: DataFrame, cells: DataFrame, scratch: Scratch, width:
 
     blocks = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = cells.join(blocks, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("cell"), "blocks")
-    payload = scratch.save(documents.join(placed, "doc_id").mapInArrow(sets, "doc_id long, cell long, blocks int, tokens array<long>"), "payload")
+    payload = scratch.save(documents.mapInArrow(sets, "doc_id long, tokens array<long>").join(placed, "doc_id"), "payload")
     # Small cells share tasks' groups, so that a group isn't made for each few documents.
     small = payload.where("blocks = 1").withColumn("_group", F.pmod(F.xxhash64("cell"), F.lit(max(1, cells.count() // BLOCK))))
     links = small.groupBy("_group").applyInArrow(joined, "a long, b long")
