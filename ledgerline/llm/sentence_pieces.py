@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from ledgerline.llm.batches import binary_lists, slices
 from ledgerline.llm.pieces import WordIds
@@ -70,6 +71,10 @@ def piece_tokenizer(path: str) -> PieceTokenizer:
     return _LOADED[path]
 
 
+def _with_field(frame: DataFrame, name: str, kind: DataType) -> StructType:
+    return StructType([*frame.schema.fields, StructField(name, kind)])
+
+
 def encode_texts(documents: DataFrame, model_path: str, text: str = "text", into: str = "ids") -> DataFrame:
     """Add the ids of every whole text as an array; null and empty texts have an empty one.
 
@@ -82,7 +87,7 @@ def encode_texts(documents: DataFrame, model_path: str, text: str = "text", into
             ids, counts = piece_tokenizer(model_path).encode(batch.column(text))
             yield pa.RecordBatch.from_arrays([*batch.columns, binary_lists(ids, counts)], names=[*batch.schema.names, into])
 
-    return documents.mapInArrow(encode, documents.schema.add(into, "array<int>"))
+    return documents.mapInArrow(encode, _with_field(documents, into, ArrayType(IntegerType())))
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -96,7 +101,7 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids", into: str
                 texts = piece_tokenizer(model_path).library.decode([x or [] for x in part.column(ids).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, into])
 
-    return encoded.mapInArrow(decode, encoded.schema.add(into, "string"))
+    return encoded.mapInArrow(decode, _with_field(encoded, into, StringType()))
 
 
 def model_file(tokenizer_dir: str | None = None) -> str:
