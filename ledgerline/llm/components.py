@@ -5,7 +5,7 @@ smaller ones. Edges never outgrow the input's, a hub with any number of neighbou
 adaptive joins, and the rounds grow with the logarithm of the graph.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.plans.storage import Scratch
@@ -19,10 +19,9 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
     """
     tidy = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
 
-    def save(frame: DataFrame, name: str) -> tuple[DataFrame, dict]:
-        seen = Observation()
-        kept = scratch.save(frame.observe(seen, F.count(F.lit(1)).alias("edges"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), name)
-        return kept, seen.get
+    def save(frame: DataFrame, name: str) -> tuple[DataFrame, Row]:
+        kept = scratch.save(frame, name)
+        return kept, kept.agg(F.count("*").alias("edges"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
     (now, found), at, state = save(tidy, f"{name}-0"), 0, None
     while True:

@@ -101,7 +101,7 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, thresh
         return rows.withColumn("score", F.lit(kinds[0] if kinds else 0.0)).where(F.col("score") >= threshold).select(*_KEYS, "score")
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=24, maxDepth=6, seed=11).fit(known)
     scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    return scored.where(F.col("score") >= threshold).select(*_KEYS, "score")
+    return scratch.save(scored.where(F.col("score") >= threshold).select(*_KEYS, "score"), "secrets")
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
