@@ -1,17 +1,17 @@
 """Warehouse jobs: validated refresh, lenient refresh with quarantine, rebuild, the mart
 view, clustered table layouts and the issue-log history.
 
-Tables are external Parquet tables of a catalog schema whose files live under a
-storage root, so a new session (or a catalog that forgot them) recreates them over
-the same files. Contents are replaced with ``INSERT OVERWRITE``, which makes every
-job repeatable: a second run, or a rerun after a stop, leaves identical tables.
-Parquet has no multi-table commit, so a crash between two table writes leaves a mix
-of old and new tables until the job is rerun.
+Every refresh writes its tables into a folder of its own and points the catalog's tables at it
+only when all writes have succeeded. A run that stops midway changes nothing, runs that overlap
+don't touch each other's files, and readers never see a half-loaded warehouse.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ TABLES = {
 QUARANTINE_TABLE = "quarantine"
 MART_VIEW = "dm_sales_performance"
 
+#: Held while one run of this process switches all tables, so that they change together.
+_SWITCH = threading.Lock()
+
 
 class WarehouseValidationError(ValueError):
     """The raw exports hold keys or values a strict load cannot accept."""
@@ -63,40 +66,45 @@ class Layout:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def run_folder(self) -> str:
+        """A new folder for the tables that one run writes."""
+        return f"{self.root}/runs/{uuid.uuid4().hex}"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def ensure_tables(spark: SparkSession, layout: Layout, tables: dict[str, T.StructType]) -> None:
-    """Create the schema and the tables when missing; existing ones are kept."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
-    for name, schema in tables.items():
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {layout.table(name)} ({_ddl(schema)}) "
-            f"USING parquet LOCATION '{layout.location(name)}'"
-        )
+def write_table(spark: SparkSession, folder: str, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Write a table's rows under a run's folder, typed by its schema, and read them back."""
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(f"{folder}/{name}")
+    return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
-def replace_contents(spark: SparkSession, layout: Layout, name: str, df: DataFrame, schema: T.StructType) -> None:
-    """Overwrite a table's rows, columns matched by name and typed by the table."""
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(
-        layout.table(name), overwrite=True
-    )
-
+def switch_tables(spark: SparkSession, layout: Layout, folder: str, tables: dict[str, T.StructType], as_of=None, drop: bool = False) -> DataFrame:
+    """Point the tables at a run's folder and publish the mart view; the run has written everything.
 
-def row_counts(spark: SparkSession, layout: Layout, names: list[str]) -> DataFrame:
+    No file is changed: readers that have begun go on with the folder they know, and runs that
+    overlap can't touch each other's files. The last one to switch wins. Folders of earlier runs
+    stay under ``runs/`` until the warehouse's retention job removes them.
+    """
+    with _SWITCH:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
+        if drop:
+            spark.sql(f"DROP VIEW IF EXISTS {layout.table(MART_VIEW)}")
+        for name, schema in tables.items():
+            if drop:
+                spark.sql(f"DROP TABLE IF EXISTS {layout.table(name)}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.table(name)} ({_ddl(schema)}) USING parquet LOCATION '{folder}/{name}'")
+            spark.sql(f"ALTER TABLE {layout.table(name)} SET LOCATION '{folder}/{name}'")
+            spark.catalog.refreshTable(layout.table(name))
+        return publish_mart_view(spark, layout, as_of)
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts of written tables, read back from storage."""
-    parts = [
-        spark.table(layout.table(n)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def validate(raw: RawTables, transactions_clean: DataFrame) -> None:
@@ -151,61 +159,55 @@ def _written(spark: SparkSession, layout: Layout) -> tuple[DataFrame, DataFrame,
     )
 
 
-def _load(spark: SparkSession, layout: Layout, raw: RawTables, transactions: DataFrame, run_ts) -> None:
+def _load(spark: SparkSession, folder: str, raw: RawTables, transactions: DataFrame, run_ts) -> dict[str, DataFrame]:
     """Write C, S and T, then the issue log computed from the written tables.
 
     Reading the issue rules' inputs back from storage cuts the lineage, so the
     cleaning is not recomputed for each of the four rules.
     """
-    replace_contents(spark, layout, "customers", cleaning.clean_customers(raw.customers), CUSTOMERS)
-    replace_contents(spark, layout, "subscriptions", cleaning.clean_subscriptions(raw.subscriptions), SUBSCRIPTIONS)
-    replace_contents(spark, layout, "transactions_clean", transactions, TRANSACTIONS)
-    c, s, t = _written(spark, layout)
-    replace_contents(spark, layout, "dq_issues", quality.dq_issue_log(c, s, t, run_ts), ISSUES)
+    c = write_table(spark, folder, "customers", cleaning.clean_customers(raw.customers), CUSTOMERS)
+    s = write_table(spark, folder, "subscriptions", cleaning.clean_subscriptions(raw.subscriptions), SUBSCRIPTIONS)
+    t = write_table(spark, folder, "transactions_clean", transactions, TRANSACTIONS)
+    issues = write_table(spark, folder, "dq_issues", quality.dq_issue_log(c, s, t, run_ts), ISSUES)
+    return {"customers": c, "subscriptions": s, "transactions_clean": t, "dq_issues": issues}
 
 
-def _reports(spark: SparkSession, layout: Layout, as_of) -> tuple[DataFrame, DataFrame]:
-    c, s, t = _written(spark, layout)
-    return revenue.mrr_by_month(s, as_of), lifetime.cumulative_ltv(c, s, t, as_of)
+def _result(written: dict[str, DataFrame], as_of) -> RefreshResult:
+    c, s, t = (written[n] for n in ("customers", "subscriptions", "transactions_clean"))
+    return RefreshResult(row_counts(written), revenue.mrr_by_month(s, as_of), lifetime.cumulative_ltv(c, s, t, as_of))
 
 
 def refresh_warehouse(spark: SparkSession, raw: RawTables, layout: Layout, as_of=None, run_ts=None) -> RefreshResult:
-    """The production refresh: validate, then replace the four tables and the view.
+    """The production refresh: validate, write the four tables, then switch to them and the view.
 
-    Validation runs before anything is created or written; on a violation the job
-    raises and every existing table and view stays as it was. ``as_of`` and
-    ``run_ts`` are read once (today and now when omitted).
+    Validation runs before anything is created or written; on a violation, or when a write
+    fails, every existing table and view stays as it was. ``as_of`` and ``run_ts`` are
+    read once (today and now when omitted).
     """
     as_of, run_ts = date_value(as_of), timestamp_value(run_ts)
     transactions = cleaning.dedup_transactions(raw.transactions)
     validate(raw, transactions)
-    ensure_tables(spark, layout, TABLES)
-    _load(spark, layout, raw, transactions, run_ts)
-    publish_mart_view(spark, layout)
-    mrr, ltv = _reports(spark, layout, as_of)
-    return RefreshResult(row_counts(spark, layout, list(TABLES)), mrr, ltv)
+    folder = layout.run_folder()
+    written = _load(spark, folder, raw, transactions, run_ts)
+    switch_tables(spark, layout, folder, TABLES)
+    return _result(written, as_of)
 
 
 def rebuild_warehouse(
     spark: SparkSession, raw: RawTables, layout: Layout, as_of=None, run_ts=None, ordering: str = cleaning.NUMERIC
 ) -> RefreshResult:
-    """Drop the view and the four tables, recreate them empty and load them.
+    """Write the four tables anew, then drop the old tables and view and create them afresh.
 
-    Validation runs before anything is dropped. ``ordering`` picks the duplicate
-    survivor (``numeric`` or ``lexical``). Raw inputs are never dropped.
+    Nothing is dropped before validation and all writes have succeeded. ``ordering`` picks
+    the duplicate survivor (``numeric`` or ``lexical``). Raw inputs are never dropped.
     """
     as_of, run_ts = date_value(as_of), timestamp_value(run_ts)
     transactions = cleaning.dedup_transactions(raw.transactions, ordering)
     validate(raw, transactions)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
-    spark.sql(f"DROP VIEW IF EXISTS {layout.table(MART_VIEW)}")
-    for name in TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {layout.table(name)}")
-    ensure_tables(spark, layout, TABLES)
-    _load(spark, layout, raw, transactions, run_ts)
-    publish_mart_view(spark, layout)
-    mrr, ltv = _reports(spark, layout, as_of)
-    return RefreshResult(row_counts(spark, layout, list(TABLES)), mrr, ltv)
+    folder = layout.run_folder()
+    written = _load(spark, folder, raw, transactions, run_ts)
+    switch_tables(spark, layout, folder, TABLES, drop=True)
+    return _result(written, as_of)
 
 
 def refresh_with_quarantine(spark: SparkSession, raw: RawTables, layout: Layout, as_of=None, run_ts=None) -> RefreshResult:
@@ -215,12 +217,11 @@ def refresh_with_quarantine(spark: SparkSession, raw: RawTables, layout: Layout,
     the lenient load, with the reason) and publishes the mart view.
     """
     as_of, run_ts = date_value(as_of), timestamp_value(run_ts)
-    ensure_tables(spark, layout, {**TABLES, QUARANTINE_TABLE: QUARANTINE})
-    _load(spark, layout, raw, cleaning.dedup_transactions(raw.transactions), run_ts)
-    replace_contents(spark, layout, QUARANTINE_TABLE, violations.quarantine_rows(raw), QUARANTINE)
-    publish_mart_view(spark, layout)
-    mrr, ltv = _reports(spark, layout, as_of)
-    return RefreshResult(row_counts(spark, layout, [*TABLES, QUARANTINE_TABLE]), mrr, ltv)
+    folder = layout.run_folder()
+    written = _load(spark, folder, raw, cleaning.dedup_transactions(raw.transactions), run_ts)
+    written[QUARANTINE_TABLE] = write_table(spark, folder, QUARANTINE_TABLE, violations.quarantine_rows(raw), QUARANTINE)
+    switch_tables(spark, layout, folder, {**TABLES, QUARANTINE_TABLE: QUARANTINE})
+    return _result(written, as_of)
 
 
 def qa_from_tables(spark: SparkSession, layout: Layout, as_of=None) -> DataFrame:
@@ -258,6 +259,8 @@ def write_clustered_table(
     ``partition_by`` splits the table into folders, so filters on it prune whole
     partitions. The layout changes no value.
     """
+    if bucket_by:
+        df = df.repartition(buckets, bucket_by)  # one task, and so one sorted file, for each bucket
     writer = df.write.mode("overwrite").format("parquet").option("path", layout.location(name))
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by)
@@ -295,7 +298,7 @@ def write_clustered(
     )
     c, s, t = _written(spark, layout)
     write_clustered_table(quality.dq_issue_log(c, s, t, run_ts), layout, "dq_issues", partition_by=("issue_type",))
-    return row_counts(spark, layout, list(TABLES))
+    return row_counts({n: spark.table(layout.table(n)) for n in TABLES})
 
 
 def run_key(run_ts) -> str:

@@ -19,46 +19,46 @@ def wh(spark):
     return seed_warehouse(spark)
 
 
-def test_dedup_keeps_high_despite_its_name(wh):
-    ids = sorted(r.tx_id for r in wh.transactions.collect())
-    assert ids == sorted(
-        ["tx_s1_dup_high", "tx_s1_fail", "tx_s1_refund", "tx_s2_ok", "tx_s1_outside", "tx_missing_sub"]
-    )
+def test_dedup_keeps_the_lowest_number(wh):
+    assert sorted(r.tx_id for r in wh.transactions.collect()) == ["P-20", "P-21", "P-22", "P-30", "P-40", "P-9"]
 
 
 def test_issue_log(wh):
     rows = {tuple(r) for r in quality.dq_issues(wh.customers, wh.subscriptions, wh.transactions).collect()}
     assert rows == {
-        ("subscription_end_before_start", "s_bad_dates", None, None,
-         "end_date 2026-03-01 < start_date 2026-03-10"),
-        ("subscription_missing_customer", "s_missing_customer", "c_missing", None,
-         "customer_id not in customers"),
-        ("tx_missing_subscription", "s_missing_sub", None, "tx_missing_sub", "sub_id not in subscriptions"),
-        ("tx_outside_subscription_period", "s1", None, "tx_s1_outside",
-         "tx_date 2027-01-10 outside sub period"),
+        ("subscription_end_before_start", "s3", None, None, "end_date 2024-07-20 < start_date 2024-08-05"),
+        ("subscription_missing_customer", "s4", "c77", None, "customer_id not in customers"),
+        ("tx_missing_subscription", "s9", None, "P-40", "sub_id not in subscriptions"),
+        ("tx_outside_subscription_period", "s1", None, "P-30", "tx_date 2025-05-01 outside sub period"),
     }
 
 
-@pytest.mark.parametrize("as_of,s2_days", [(DATE_A, 17), (DATE_B, 317), (DATE_C, 348)])
+@pytest.mark.parametrize("as_of,s2_days", [(DATE_A, -36), (DATE_B, 416), (DATE_C, 250)])
 def test_mart(wh, as_of, s2_days):
     rows = {tuple(r) for r in wh.mart(as_of).collect()}
     assert rows == {
-        ("s1", "Acme Corp", "USA", 350, 1),
-        ("s2", "Beta Inc", "UK", s2_days, 1),
-        ("s_bad_dates", "Acme Corp", "USA", -9, 0),
-        ("s_missing_customer", None, None, 30, 0),
+        ("s1", "Kornblume Mehle", "Austria", 364, 1),
+        ("s2", "Paper Lantern Books", "Canada", s2_days, 1),
+        ("s3", "Paper Lantern Books", "Canada", -16, 0),
+        ("s4", None, None, 35, 0),
     }
 
 
 def _mrr_expected(as_of):
-    out = {D("2026-01-01"): 200, D("2026-02-01"): 200}
-    late = as_of != DATE_A
-    out[D("2026-03-01")] = 300 if late else 200
-    for m in range(4, 13):
-        out[dt.date(2026, m, 1)] = 200 if late else 100
-    if as_of == DATE_C:
-        out[D("2027-01-01")] = 100
-    return {k: Decimal(v).quantize(Decimal("0.000001")) for k, v in out.items()}
+    """100 a month of s1 for 13 months, 45.50 of s2 up to as_of, 30 of s4 in June and July 2024."""
+    out = {}
+    for n in range(3, 18):
+        month = dt.date(2024 + n // 12, n % 12 + 1, 1)
+        value = Decimal(0)
+        if month <= D("2025-04-01"):
+            value += 100
+        if month <= D(as_of):
+            value += Decimal("45.50")
+        if month in (D("2024-06-01"), D("2024-07-01")):
+            value += 30
+        if value:
+            out[month] = value.quantize(Decimal("0.000001"))
+    return out
 
 
 @pytest.mark.parametrize("as_of", [DATE_A, DATE_B, DATE_C])
@@ -78,29 +78,27 @@ def test_mrr_equals_sum_over_expanded_months(wh, as_of):
     assert got == {k: v.quantize(Decimal("0.000001")) for k, v in brute.items()}
 
 
-@pytest.mark.parametrize(
-    "as_of,counts", [(DATE_A, (9, 6)), (DATE_B, (19, 16)), (DATE_C, (20, 17))]
-)
+@pytest.mark.parametrize("as_of,counts", [(DATE_A, (1, 2)), (DATE_B, (16, 17)), (DATE_C, (11, 12))])
 def test_ltv(wh, as_of, counts):
     cash = {(r.customer_id, r.month_start): (r.monthly_spend, r.cumulative_ltv) for r in wh.ltv(as_of).collect()}
     amort = {
         (r.customer_id, r.month_start): (r.monthly_spend, r.cumulative_ltv)
         for r in wh.ltv(as_of, lifetime.AMORTIZED).collect()
     }
-    assert sum(1 for k in cash if k[0] == "c1") == counts[0]
-    assert sum(1 for k in cash if k[0] == "c2") == counts[1]
-    assert cash[("c1", D("2026-01-01"))] == (Decimal("1200"), Decimal("1200"))
-    assert amort[("c1", D("2026-01-01"))] == (Decimal("100"), Decimal("100"))
-    assert cash[("c2", D("2026-02-01"))] == (Decimal("100"), Decimal("100"))
-    assert cash[("c1", D("2025-06-01"))] == (0, 0)
-    if as_of == DATE_C:
-        assert cash[("c1", D("2027-01-01"))] == (Decimal("1200"), Decimal("2400"))
-        assert amort[("c1", D("2027-01-01"))] == (Decimal("100"), Decimal("200"))
+    assert (sum(k[0] == "c1" for k in cash), sum(k[0] == "c2" for k in cash)) == counts
+    assert cash[("c1", D("2024-03-01"))] == (0, 0)
+    if as_of != DATE_A:
+        assert cash[("c1", D("2024-04-01"))] == (Decimal("1200"), Decimal("1200"))
+        assert amort[("c1", D("2024-04-01"))] == (Decimal("100"), Decimal("100"))
+        assert cash[("c2", D("2024-07-01"))] == (0, Decimal("45.50"))
+    if as_of == DATE_B:
+        assert cash[("c1", D("2025-05-01"))] == (Decimal("1200"), Decimal("2400"))
+        assert amort[("c1", D("2025-05-01"))] == (Decimal("100"), Decimal("200"))
 
 
 @pytest.mark.parametrize(
     "as_of,mrr_status,mrr_n,overall",
-    [(DATE_A, "PASS", 9, "6 of 6"), (DATE_B, "FAIL", 0, "5 of 6"), (DATE_C, "PASS", 1, "6 of 6")],
+    [(DATE_A, "PASS", 11, "6 of 6"), (DATE_B, "FAIL", 0, "5 of 6"), (DATE_C, "PASS", 3, "6 of 6")],
 )
 def test_qa_report(wh, as_of, mrr_status, mrr_n, overall):
     report = {r.check_name: (r.status, r.details) for r in checks.qa_report(wh.standard_checks(as_of)).collect()}

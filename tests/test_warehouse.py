@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 import uuid
 
 import pytest
@@ -39,14 +41,14 @@ def test_refresh_writes_tables_view_and_is_repeatable(spark, tmp_path):
     counts = {r.table_name: r.row_count for r in result.row_counts.collect()}
     assert counts == {"customers": 2, "subscriptions": 4, "transactions_clean": 6, "dq_issues": 4}
     first = {n: _table_rows(spark, layout, n) for n in warehouse.TABLES}
-    assert result.mrr.count() == 12 and result.ltv.count() == 15
+    assert result.mrr.count() == 13 and result.ltv.count() == 3
     warehouse.refresh_warehouse(spark, raw, layout, DATE_A, RUN_TS)
     assert {n: _table_rows(spark, layout, n) for n in warehouse.TABLES} == first
     view = warehouse.publish_mart_view(spark, layout, DATE_A)
     assert _rows(view) == _rows(Warehouse(raw).mart(DATE_A))
     today_view = warehouse.publish_mart_view(spark, layout)
     assert {r.sub_id: r.subscription_duration_days for r in today_view.collect()}["s2"] == (
-        dt.date.today() - dt.date(2026, 2, 1)
+        dt.date.today() - dt.date(2024, 4, 30)
     ).days
 
 
@@ -55,7 +57,7 @@ def test_refused_refresh_changes_nothing(spark, tmp_path):
     layout = _layout(spark, tmp_path)
     warehouse.refresh_warehouse(spark, good, layout, DATE_A, RUN_TS)
     before = {n: _table_rows(spark, layout, n) for n in warehouse.TABLES}
-    bad = raw_from_rows(spark, CUSTOMERS + [(" c1", "Other", "USA", "2025-06-01")], SUBSCRIPTIONS, TRANSACTIONS)
+    bad = raw_from_rows(spark, CUSTOMERS + [(" c1", "Other", "Austria", "2024-03-20")], SUBSCRIPTIONS, TRANSACTIONS)
     with pytest.raises(warehouse.WarehouseValidationError):
         warehouse.refresh_warehouse(spark, bad, layout, DATE_A, RUN_TS)
     with pytest.raises(warehouse.WarehouseValidationError):
@@ -65,7 +67,7 @@ def test_refused_refresh_changes_nothing(spark, tmp_path):
 
 
 def test_refused_refresh_creates_nothing(spark, tmp_path):
-    bad = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS + [("s1", "c1", "Annual", "2026-01-15", None, "1")], [])
+    bad = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS + [("s1", "c1", "Annual", "2024-04-10", None, "1")], [])
     layout = _layout(spark, tmp_path)
     with pytest.raises(warehouse.WarehouseValidationError):
         warehouse.refresh_warehouse(spark, bad, layout, DATE_A, RUN_TS)
@@ -73,13 +75,13 @@ def test_refused_refresh_creates_nothing(spark, tmp_path):
 
 
 def test_rebuild_uses_the_chosen_ordering(spark, tmp_path):
-    tx = [("tx10", "s1", "2026-01-15", "Success"), ("tx9", "s1", "2026-01-15", "Success")]
+    tx = [("P-10", "s1", "2024-04-10", "Success"), ("P-9", "s1", "2024-04-10", "Success")]
     raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, tx)
     layout = _layout(spark, tmp_path)
     warehouse.rebuild_warehouse(spark, raw, layout, DATE_A, RUN_TS, ordering="lexical")
-    assert [r.tx_id for r in spark.table(layout.table("transactions_clean")).collect()] == ["tx10"]
+    assert [r.tx_id for r in spark.table(layout.table("transactions_clean")).collect()] == ["P-10"]
     warehouse.rebuild_warehouse(spark, raw, layout, DATE_A, RUN_TS, ordering="numeric")
-    assert [r.tx_id for r in spark.table(layout.table("transactions_clean")).collect()] == ["tx9"]
+    assert [r.tx_id for r in spark.table(layout.table("transactions_clean")).collect()] == ["P-9"]
     assert spark.table(layout.table("customers")).count() == 2
 
 
@@ -103,6 +105,51 @@ def test_quarantine_refresh_on_dirty_exports(spark, tmp_path):
     assert from_tables == from_frames
 
 
+def test_overlapping_refreshes_both_succeed(spark, tmp_path):
+    raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    layout = _layout(spark, tmp_path)
+
+    def refresh(_):
+        result = warehouse.refresh_with_quarantine(spark, raw, layout, DATE_A, RUN_TS)
+        return {r.table_name: r.row_count for r in result.row_counts.collect()}
+
+    with ThreadPoolExecutor(3) as pool:
+        counts = list(pool.map(refresh, range(3)))
+    assert counts[0]["transactions_clean"] == 6 and counts[0] == counts[1] == counts[2]
+    assert _rows(warehouse.publish_mart_view(spark, layout, DATE_A)) == _rows(Warehouse(raw).mart(DATE_A))
+
+
+def test_refresh_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch):
+    layout = _layout(spark, tmp_path)
+    warehouse.refresh_warehouse(spark, raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS), layout, DATE_A, RUN_TS)
+    before = {n: _table_rows(spark, layout, n) for n in warehouse.TABLES}
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(warehouse.quality, "dq_issue_log", stop)
+    with pytest.raises(RuntimeError):
+        warehouse.refresh_warehouse(spark, raw_from_rows(spark, CUSTOMERS[:1], SUBSCRIPTIONS[:1], []), layout, DATE_A, RUN_TS)
+    assert {n: _table_rows(spark, layout, n) for n in warehouse.TABLES} == before
+
+
+def test_clusters_are_one_file_each_in_date_order(spark, tmp_path):
+    days = [("P-%d" % i, "s%d" % (i % 9), "2024-%02d-%02d" % (i * 7 % 12 + 1, i * 5 % 28 + 1), "Success") for i in range(200)]
+    raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, days)
+    raw = replace(raw, transactions=raw.transactions.repartition(6))
+    layout = _layout(spark, tmp_path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        warehouse.write_clustered(spark, raw, layout, 3, RUN_TS)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {}
+    for r in spark.read.parquet(layout.location("transactions_clean")).select("tx_date", "_metadata.file_path", "_metadata.row_index").collect():
+        files.setdefault(r.file_path, []).append((r.row_index, r.tx_date))
+    assert len(files) == 3
+    assert all([d for _, d in sorted(rows)] == sorted(d for _, d in rows) for rows in files.values())
+
+
 def test_clustered_layout_joins_without_shuffle(spark, tmp_path):
     raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
     layout = _layout(spark, tmp_path)
