@@ -13,8 +13,9 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from ledgerline.operators import analytics, arrival, revenue
+from ledgerline.operators.cleaning import clean_subscriptions
 from ledgerline.plans.jobs import Warehouse
-from ledgerline.sources.raw import load_raw
+from ledgerline.sources.raw import load_raw, raw_from_rows
 
 AS_OF = dt.date(2026, 6, 30)
 
@@ -141,14 +142,25 @@ def test_renewal_chains_tie_on_start_links_through_later_end(spark):
 
 def test_forecast_matches_least_squares(wh):
     mrr = {r.month_start: float(r.mrr) for r in revenue.mrr_by_month(wh.subscriptions, AS_OF).collect() if r.mrr is not None}
-    base = AS_OF.year * 12 + AS_OF.month - 1
-    months = [dt.date((base - k) // 12, (base - k) % 12 + 1, 1) for k in range(23, -1, -1)]
-    pts = [(i, mrr[m]) for i, m in enumerate(months) if m in mrr]
-    slope, intercept = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
+    base = AS_OF.year * 12 + AS_OF.month
+    points = [(m.year * 12 + m.month - base, v) for m, v in mrr.items() if m <= AS_OF]
+    ages, values = map(np.array, zip(*points))
+    slope, intercept = np.polyfit(ages, values, 1, w=np.sqrt(0.5 ** (-ages / 12)))
     got = sorted(analytics.mrr_forecast(wh.subscriptions, AS_OF).collect())
     assert len(got) == 12 and got[0].month_start == dt.date(2026, 7, 1)
     for k, r in enumerate(got, start=1):
-        assert r.mrr_forecast == pytest.approx(intercept + slope * (23 + k), rel=1e-6, abs=1e-3)
+        assert r.mrr_forecast == pytest.approx(intercept + slope * k, rel=1e-6, abs=1e-3)
+
+
+def test_forecast_remembers_old_months(spark):
+    """A subscription that ended four years before the reporting date still moves the forecast."""
+    old = ("s9", "c9", "Monthly", "2020-01-01", "2022-06-30", "500")
+    now = ("s8", "c8", "Monthly", "2020-01-01", None, "100")
+    with_old, without = (
+        analytics.mrr_forecast(clean_subscriptions(raw_from_rows(spark, [], rows, []).subscriptions), AS_OF).first().mrr_forecast
+        for rows in ([now, old], [now])
+    )
+    assert without == pytest.approx(100) and abs(with_old - without) > 1
 
 
 def test_churn_model_beats_chance_on_held_out_subscriptions(spark):
