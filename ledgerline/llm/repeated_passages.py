@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import binary_lists, pack, slices, unpack
+from ledgerline.llm.batches import pack, slices, unpack
 from ledgerline.llm.id_filter import id_filter, passes
 from ledgerline.llm.words import Words, split_words, window_hashes, word_hashes
 from ledgerline.plans.storage import Scratch
@@ -30,7 +30,7 @@ BLOCK = (WINDOW + 1) // 2
 #: Bytes of text for each bucket in which windows meet.
 BUCKET_BYTES = 16 << 20
 _PACKED = "bucket long, key binary, doc_id binary, place binary"
-_PLACES = "doc_id long, places array<int>"
+_PLACES = "doc_id long, place int"
 
 
 def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,22 +59,16 @@ def _packed(bucket: np.ndarray, key: np.ndarray, doc_id: np.ndarray, place: np.n
     return pa.RecordBatch.from_arrays([pa.array(bucket[order[at[:-1]]]), *columns], names=["bucket", "key", "doc_id", "place"])
 
 
-def _by_document(doc_id: np.ndarray, place: np.ndarray) -> dict:
-    order = np.argsort(doc_id, kind="stable")
-    at = np.flatnonzero(np.diff(doc_id[order], prepend=doc_id[order[:1]] - 1))
-    return {"doc_id": pa.array(doc_id[order[at]]), "places": binary_lists(place[order].astype(np.int32), np.diff(np.append(at, len(order))))}
-
-
 def _meet(sent: DataFrame, kind: type, shared: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Bring equal keys together; `shared` tells which of (key, doc_id, place) count. Gives places by document."""
 
     def meet(table: pa.Table) -> pa.Table:
         key, doc_id, place = (np.concatenate([unpack(x, t) for x in table[c].to_pylist()]) for c, t in (("key", kind), ("doc_id", np.int64), ("place", np.int32)))
         keep = shared(key, doc_id, place) if table["bucket"][0].as_py() >= 0 else np.ones(len(key), dtype=bool)
-        return pa.table(_by_document(doc_id[keep], place[keep] >> 1))
+        return pa.table({"doc_id": doc_id[keep], "place": place[keep] >> 1})
 
     found = sent.groupBy("bucket").applyInArrow(meet, _PLACES)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def _anchored(documents: DataFrame, buckets: int, block: int) -> DataFrame:
