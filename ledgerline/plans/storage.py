@@ -96,5 +96,6 @@ class Scratch:
         It does so once the driver has collected the garbage that refers to them, which a driver
         with much free memory may put off until the executors' disks are full.
         """
-        gc.collect()
-        self.spark.sparkContext._jvm.System.gc()
+        for _ in range(2):  # what the first pass frees may hold the rest
+            gc.collect()
+            self.spark.sparkContext._jvm.System.gc()
