@@ -122,8 +122,8 @@ def survivor_order(ordering: str = NUMERIC, tx_id: str = "tx_id") -> list[Column
     raise ValueError(f"unknown duplicate ordering {ordering!r}")
 
 
-def dedup_transactions(raw_transactions: DataFrame, ordering: str = NUMERIC) -> DataFrame:
-    """T: one payment per (sub_id, tx_date, status) group.
+def keep_survivors(payments: DataFrame, ordering: str = NUMERIC) -> DataFrame:
+    """The surviving row of each (sub_id, tx_date, status) group of cleaned payments.
 
     A row_number window filtered to 1, which Spark plans with a group limit on both
     sides of the shuffle: each map task keeps only its best row per group, so even
@@ -132,12 +132,20 @@ def dedup_transactions(raw_transactions: DataFrame, ordering: str = NUMERIC) ->
     subscription, so a subscription with many payments spreads over many groups.
     """
     w = Window.partitionBy(*TX_WINDOW_KEYS).orderBy(*survivor_order(ordering))
-    return (
-        keyed_transactions(raw_transactions)
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select("tx_id", "sub_id", "tx_date", "status")
-    )
+    return payments.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def dedup_transactions(raw_transactions: DataFrame, ordering: str = NUMERIC) -> DataFrame:
+    """T: one payment per (sub_id, tx_date, status) group."""
+    return keep_survivors(keyed_transactions(raw_transactions), ordering)
+
+
+def payment_groups(raw_transactions: DataFrame) -> DataFrame:
+    """The (sub_id, tx_date, status) groups of T without their tx_id.
+
+    Reports that only count payments use this: it needs no survivor, so no id is read or sorted.
+    """
+    return keyed_transactions(raw_transactions).select(*TX_GROUP).distinct()
 
 
 def dedup_transactions_lexical(raw_transactions: DataFrame) -> DataFrame:
@@ -145,38 +153,43 @@ def dedup_transactions_lexical(raw_transactions: DataFrame) -> DataFrame:
     return dedup_transactions(raw_transactions, LEXICAL)
 
 
+def _survivor_key(ordering: str) -> Column:
+    """One value whose minimum marks a group's survivor, as ``survivor_order`` sorts."""
+    number = id_number_order(F.col("tx_id")) if ordering == NUMERIC else []
+    return F.struct(*number, F.col("tx_id").isNull().alias("_null_id"), F.col("tx_id"))
+
+
+#: Copies of one dropped row that a single array lists.
+COPIES_PER_ARRAY = 10_000
+
+
 def dedup_dropped_rows(raw_transactions: DataFrame, ordering: str = NUMERIC) -> DataFrame:
     """Every raw payment that deduplication removed, with the tx_id kept in its group.
 
     Columns other than kept_tx_id are the dropped row's raw text. A group of n raw
-    rows yields n - 1 rows. Identical raw rows are first collapsed into one row with
-    a copy count (a hash aggregation with map-side combining, so a group made of a
-    huge number of re-delivered copies travels as one row); the distinct rows are
-    then ranked per group, and each row's copies are expanded back, less the one
-    copy that survives.
+    rows yields n - 1 rows. Survivors come from an aggregation with map-side combining
+    and are joined back to the rows, so adaptive execution can split a huge group over
+    many tasks. Identical raw rows travel as one row with a copy count; the copies are
+    expanded at the end, less the one that survives.
     """
     raw_cols = ["tx_id", "sub_id", "tx_date", "status"]
-    copies = raw_transactions.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = copies.select(
-        "*",
-        parse_iso_date("tx_date").alias("_date"),
-        trim_spaces("sub_id").alias("_sub"),
-        trim_spaces("status").alias("_status"),
+    groups = [parse_iso_date("tx_date").alias("_date"), trim_spaces("sub_id").alias("_sub"), trim_spaces("status").alias("_status")]
+    ties = [c for name in ("sub_id", "tx_date", "status") for c in (F.col(name).isNull(), F.col(name))]
+    kept = (
+        raw_transactions.groupBy(*groups)
+        .agg(F.min_by(F.struct(*raw_cols), F.struct(_survivor_key(ordering), *ties)).alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select(F.col("_date").alias("_kept_date"), F.col("_sub").alias("_kept_sub"), F.col("_status").alias("_kept_status"), "_kept")
     )
-    tie_break = [F.col(c).asc_nulls_last() for c in ("sub_id", "tx_date", "status")]
-    w = Window.partitionBy("_date", "_sub", "_status").orderBy(*survivor_order(ordering), *tie_break)
-    ranked = keyed.select(
-        *raw_cols,
-        "_n",
-        F.row_number().over(w).alias("_rank"),
-        F.first("tx_id").over(w).alias("kept_tx_id"),
+    copies = raw_transactions.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_n")).select("*", *groups)
+    same_group = [F.col(c).eqNullSafe(F.col(f"_kept{c}")) for c in ("_date", "_sub", "_status")]
+    survives = F.struct(*raw_cols).eqNullSafe(F.col("_kept"))
+    dropped = copies.join(kept, same_group).select(
+        *raw_cols, F.col("_kept.tx_id").alias("kept_tx_id"), (F.col("_n") - survives.cast("int")).alias("_left")
     )
-    dropped = F.col("_n") - F.when(F.col("_rank") == 1, F.lit(1)).otherwise(F.lit(0))
-    return ranked.where(dropped > 0).select(
-        *raw_cols,
-        "kept_tx_id",
-        F.explode(F.sequence(F.lit(1), dropped.cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    lists = dropped.where("_left > 0").withColumn("_before", F.explode(F.sequence(F.lit(0), F.col("_left") - 1, F.lit(COPIES_PER_ARRAY))))
+    in_list = F.least(F.lit(COPIES_PER_ARRAY), F.col("_left") - F.col("_before"))
+    return lists.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_list))).select(*raw_cols, "kept_tx_id")
 
 
 def dedup_ordering_diff(raw_transactions: DataFrame) -> DataFrame:
@@ -185,16 +198,11 @@ def dedup_ordering_diff(raw_transactions: DataFrame) -> DataFrame:
     One grouped aggregation finds both survivors: ``min_by`` over the numeric sort
     key and ``min`` over the raw id (which skips NULL ids, as NULL ids sort last).
     """
-    order_key = F.struct(
-        *id_number_order(F.col("tx_id")),
-        F.col("tx_id").isNull().alias("_null_id"),
-        F.col("tx_id"),
-    )
     survivors = (
         keyed_transactions(raw_transactions)
         .groupBy(*TX_GROUP)
         .agg(
-            F.min_by("tx_id", order_key).alias("numeric_tx_id"),
+            F.min_by("tx_id", _survivor_key(NUMERIC)).alias("numeric_tx_id"),
             F.min("tx_id").alias("lexical_tx_id"),
             F.count(F.lit(1)).alias("_rows"),
         )

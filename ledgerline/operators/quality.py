@@ -128,9 +128,8 @@ def dq_issues(customers: DataFrame, subscriptions: DataFrame, transactions: Data
     """The four rules stacked, repeats kept; without the run stamp."""
     parts = [
         dq_end_before_start(subscriptions),
-        dq_tx_missing_subscription(transactions, subscriptions),
         dq_subscription_missing_customer(subscriptions, customers),
-        dq_tx_outside_period(transactions, subscriptions),
+        dq_payment_issues(transactions, subscriptions),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -179,6 +178,12 @@ def classify_payments(transactions: DataFrame, subscriptions: DataFrame) -> Data
     )
 
 
+def dq_payment_issues(transactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Both payment rules in one pass over the payments."""
+    found = classify_payments(transactions, subscriptions).where(F.col("issue_type").isNotNull())
+    return found.select("issue_type", "sub_id", _no_text().alias("customer_id"), "tx_id", "details")
+
+
 def dq_issues_by_month(transactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Payment-level issues counted per payment month and issue type.
 

@@ -1,25 +1,23 @@
 """Incremental upkeep of the deduplicated payments table.
 
-The table is stored as Parquet partitioned by payment month (``tx_month``, 'none' for
-payments without a date). Merging a batch rewrites only the months the batch touches:
-their current survivors and the batch's rows are ranked together under the survivor
-rule, and those month partitions are replaced (dynamic partition overwrite). Because
-the survivor of a group is the minimum of a total order, merging is idempotent and
-order-free: a repeated batch, a replayed micro-batch after a restart or any split of
-the input ends with the table ``dedup_transactions`` would build in one pass.
+The table holds candidates: merging a batch appends the batch's own survivors, and reading keeps the
+best candidate of each (sub_id, tx_date, status) group. A merge therefore costs as much as its batch,
+whatever the size of the table, and never deletes or rewrites a file, so a stop at any point loses
+nothing. The survivor of a group is the minimum of a total order: a repeated batch, the rest of
+a stopped one or any split of the input gives the table ``dedup_transactions`` would build in one pass.
+
+Files are partitioned by payment month (``tx_month``, 'none' for payments without a date), so a filter
+on ``tx_date`` skips most of them.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.periods import month_start
-from ledgerline.operators.cleaning import NUMERIC, TX_WINDOW_KEYS, keyed_transactions, survivor_order
-from ledgerline.plans.storage import materialize
+from ledgerline.operators.cleaning import NUMERIC, dedup_transactions, keep_survivors
 from ledgerline.schemas import TRANSACTIONS
 
 MONTH_KEY = "tx_month"
@@ -30,60 +28,42 @@ def month_key(tx_date) -> F.Column:
     return F.coalesce(F.date_format(month_start(tx_date), "yyyy-MM"), F.lit("none"))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """A month-partitioned table, or an empty one with its schema before the first write."""
+def read_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """The Parquet files under ``path``, or an empty table before the first write."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema_ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema_ddl)
 
 
-def _table_schema() -> str:
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTIONS.fields)
-    return f"{cols}, {MONTH_KEY} string"
-
-
-def read_transactions_table(spark: SparkSession, path: str) -> DataFrame:
-    """The deduplicated payments table without its partition column."""
-    return read_partitioned(spark, path, _table_schema()).select(*[f.name for f in TRANSACTIONS.fields])
+def read_transactions_table(spark: SparkSession, path: str, ordering: str = NUMERIC) -> DataFrame:
+    """The deduplicated payments: the best candidate of each group."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTIONS.fields)
+    candidates = read_or_empty(spark, path, columns).select(*TRANSACTIONS.names)
+    return keep_survivors(candidates, ordering)
 
 
-def merged_months(spark: SparkSession, batch_raw: DataFrame, path: str, ordering: str = NUMERIC) -> DataFrame:
-    """Survivors of the months a batch touches, after adding the batch's rows."""
-    batch = keyed_transactions(batch_raw).withColumn(MONTH_KEY, month_key(F.col("tx_date")))
-    months = batch.select(MONTH_KEY).distinct()
-    current = read_partitioned(spark, path, _table_schema()).join(months, MONTH_KEY, "left_semi")
-    candidates = current.select(*batch.columns).unionByName(batch)
-    w = Window.partitionBy(*TX_WINDOW_KEYS).orderBy(*survivor_order(ordering))
-    return (
-        candidates.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+def _append(payments: DataFrame, path: str) -> None:
+    by_month = payments.withColumn(MONTH_KEY, month_key(F.col("tx_date")))
+    by_month.hint("rebalance", F.col(MONTH_KEY)).write.mode("append").partitionBy(MONTH_KEY).parquet(path)
 
 
 def merge_transactions_batch(spark: SparkSession, batch_raw: DataFrame, path: str, ordering: str = NUMERIC) -> None:
-    """Upsert one batch of raw payments into the table at ``path``.
+    """Upsert one batch of raw payments into the table at ``path``."""
+    _append(dedup_transactions(batch_raw, ordering), path)
 
-    The merged months are first written once as Parquet under the session's shared
-    work folder and read back, because they are read from the partitions being
-    replaced.
-    """
-    merged = materialize(merged_months(spark, batch_raw, path, ordering), "merged_months")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_KEY)
-        .parquet(path)
-    )
 
+def compact_transactions(spark: SparkSession, path: str, new_path: str, ordering: str = NUMERIC) -> None:
+    """Write the table to a new folder with one candidate per group, for later merges to go on from."""
+    _append(read_transactions_table(spark, path, ordering), new_path)
 
-def committed_batches(spark: SparkSession, log_path: str) -> set[str]:
-    """Ids of the batches already merged, from the merge log (one row per batch)."""
-    try:
-        return {r.batch_id for r in spark.read.parquet(log_path).select("batch_id").distinct().collect()}
-    except AnalysisException:
-        return set()
+
+def committed_batches(spark: SparkSession, log_path: str, batch_ids: list[str]) -> set[str]:
+    """Those of ``batch_ids`` that the merge log (one row per batch) records as merged."""
+    log = read_or_empty(spark, log_path, "batch_id string")
+    return {r.batch_id for r in log.where(F.col("batch_id").isin(batch_ids)).distinct().collect()}
 
 
 def merge_batches(
@@ -98,12 +78,12 @@ def merge_batches(
     After each merge the batch id is appended to the log, so a job stopped midway
     resumes with the next batch; a batch merged twice changes nothing either way.
     """
-    log_path = log_path or os.path.join(path + "_log")
-    done = committed_batches(spark, log_path)
+    log_path = log_path or path + "_log"
+    done = committed_batches(spark, log_path, [batch_id for batch_id, _ in batches])
     for batch_id, batch in batches:
         if batch_id in done:
             continue
         merge_transactions_batch(spark, batch, path, ordering)
         spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(log_path)
         done.add(batch_id)
-    return read_transactions_table(spark, path)
+    return read_transactions_table(spark, path, ordering)

@@ -37,13 +37,14 @@ EXPORT_RUN_TS = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
 
 
 class Warehouse:
-    """The cleaned tables C, S and T of one set of raw exports, built lazily."""
+    """The cleaned tables C, S and T of one set of raw exports, built lazily; ``payments`` is T without ids."""
 
     def __init__(self, raw: RawTables):
         self.raw = raw
         self.customers = cleaning.clean_customers(raw.customers)
         self.subscriptions = cleaning.clean_subscriptions(raw.subscriptions)
         self.transactions = cleaning.dedup_transactions(raw.transactions)
+        self.payments = cleaning.payment_groups(raw.transactions)
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -60,19 +61,20 @@ class Warehouse:
         out.customers = materialize(self.customers, "customers")
         out.subscriptions = materialize(self.subscriptions, "subscriptions")
         out.transactions = materialize(self.transactions, "transactions_clean")
+        out.payments = out.transactions.select(*cleaning.TX_GROUP)
         return out
 
     def issue_log(self, run_ts=EXPORT_RUN_TS) -> DataFrame:
         return quality.dq_issue_log(self.customers, self.subscriptions, self.transactions, run_ts)
 
     def mart(self, as_of=EXPORT_AS_OF) -> DataFrame:
-        return mart.sales_performance_mart(self.customers, self.subscriptions, self.transactions, as_of)
+        return mart.sales_performance_mart(self.customers, self.subscriptions, self.payments, as_of)
 
     def ltv(self, as_of=EXPORT_AS_OF, basis=lifetime.CASH) -> DataFrame:
-        return lifetime.cumulative_ltv(self.customers, self.subscriptions, self.transactions, as_of, basis)
+        return lifetime.cumulative_ltv(self.customers, self.subscriptions, self.payments, as_of, basis)
 
     def ltv_snapshot(self, as_of=EXPORT_AS_OF) -> DataFrame:
-        return lifetime.customer_ltv_snapshot(self.customers, self.subscriptions, self.transactions, as_of)
+        return lifetime.customer_ltv_snapshot(self.customers, self.subscriptions, self.payments, as_of)
 
     def standard_checks(self, as_of=EXPORT_AS_OF, run_ts=EXPORT_RUN_TS) -> list[DataFrame]:
         return standard_checks(
@@ -216,7 +218,7 @@ def mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mrr_vs_collected(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    return revenue.mrr_vs_collected(w.subscriptions, w.transactions, EXPORT_AS_OF)
+    return revenue.mrr_vs_collected(w.subscriptions, w.payments, EXPORT_AS_OF)
 
 
 def active_subscriptions_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,12 +239,12 @@ def customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_spend_cash(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    return lifetime.monthly_spend_cash(w.customers, w.subscriptions, w.transactions)
+    return lifetime.monthly_spend_cash(w.customers, w.subscriptions, w.payments)
 
 
 def monthly_spend_amortized(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    return lifetime.monthly_spend_amortized(w.customers, w.subscriptions, w.transactions)
+    return lifetime.monthly_spend_amortized(w.customers, w.subscriptions, w.payments)
 
 
 def cumulative_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,13 +265,13 @@ def top_customers_by_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ltv_by_signup_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    series = lifetime.ltv_series(w.customers, w.subscriptions, w.transactions, EXPORT_AS_OF)
+    series = lifetime.ltv_series(w.customers, w.subscriptions, w.payments, EXPORT_AS_OF)
     return lifetime.ltv_by_signup_cohort(series)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    return lifetime.cohort_retention(w.customers, w.subscriptions, w.transactions, EXPORT_AS_OF)
+    return lifetime.cohort_retention(w.customers, w.subscriptions, w.payments, EXPORT_AS_OF)
 
 
 def customer_subscription_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,20 +287,20 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subscription_payment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    return mart.subscription_payment_profile(w.subscriptions, w.transactions)
+    return mart.subscription_payment_profile(w.subscriptions, w.payments)
 
 
 def payment_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.payment_status_by_month(Warehouse.load(spark, source_dir).transactions)
+    return payments.payment_status_by_month(Warehouse.load(spark, source_dir).payments)
 
 
 def payment_retry_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.payment_retry_outcomes(Warehouse.load(spark, source_dir).transactions)
+    return payments.payment_retry_outcomes(Warehouse.load(spark, source_dir).payments)
 
 
 def subscription_missed_months(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    return payments.subscription_missed_months(w.subscriptions, w.transactions, EXPORT_AS_OF)
+    return payments.subscription_missed_months(w.subscriptions, w.payments, EXPORT_AS_OF)
 
 
 # Checks ---------------------------------------------------------------------------
@@ -342,7 +344,7 @@ def qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_paying_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
-    return analytics.approx_paying_customers_by_month(w.subscriptions, w.transactions)
+    return analytics.approx_paying_customers_by_month(w.subscriptions, w.payments)
 
 
 def approx_amount_quantiles_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,14 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.periods import month_start
 from ledgerline.operators import cleaning, quality, revenue
-from ledgerline.plans.incremental import (
-    MONTH_KEY,
-    merge_transactions_batch,
-    month_key,
-    read_partitioned,
-    read_transactions_table,
-)
-from ledgerline.plans.storage import materialize, shared_work_dir
+from ledgerline.plans.incremental import merge_transactions_batch, read_or_empty, read_transactions_table
 from ledgerline.schemas import ISSUE_COLUMNS, RAW_SCHEMAS
 
 
@@ -81,8 +74,8 @@ def maintain_transactions_clean(
 ) -> StreamingQuery:
     """Keep the deduplicated payments table current as raw payment files arrive.
 
-    Each micro-batch is merged into the month partitions it touches; a late row
-    simply joins its month's group, and a better survivor replaces the old one.
+    Each micro-batch adds its survivors; a late row simply joins its group, and readers
+    of the table see a better survivor in place of the old one.
     """
     stream = raw_stream(spark, incoming, "raw_transactions", max_files_per_trigger)
     writer = (
@@ -127,24 +120,6 @@ def success_counts_by_month(
     return _run(writer, available_now)
 
 
-def _issue_months(spark: SparkSession, transactions_path: str, subscriptions: DataFrame, months: DataFrame) -> DataFrame:
-    """Payment issues of the given months, plus one marker row (issue_type NULL) per
-    month, so a month whose issues were all withdrawn is still rewritten."""
-    table = read_partitioned(spark, transactions_path, "tx_id string, sub_id string, tx_date date, status string, tx_month string")
-    rows = table.join(months, MONTH_KEY, "left_semi")
-    dated = (
-        quality.classify_payments(rows, subscriptions)
-        .where(F.col("issue_type").isNotNull())
-        .select(
-            "issue_type", "sub_id", F.lit(None).cast("string").alias("customer_id"), "tx_id", "details", MONTH_KEY
-        )
-    )
-    markers = months.select(
-        *[F.lit(None).cast("string").alias(c) for c in ISSUE_COLUMNS], MONTH_KEY
-    )
-    return dated.unionByName(markers)
-
-
 def transaction_issue_stream(
     spark: SparkSession,
     incoming: str,
@@ -157,25 +132,16 @@ def transaction_issue_stream(
 ) -> StreamingQuery:
     """Raise payment issues as payments arrive, against a fixed subscriptions table.
 
-    Each micro-batch is merged into the deduplicated payments table; then the issues
-    of the months it touched are recomputed from their survivors and replace those
-    months in the issue table, so an issue whose payment stops being a survivor is
-    withdrawn.
+    Each micro-batch adds its survivors to the deduplicated payments table and the issues
+    among them to the issue table. Both rules look only at a payment's sub_id and date, so
+    all payments of a duplicate group share one issue, and readers keep that of the survivor:
+    an issue whose payment stops being a survivor is withdrawn.
     """
 
-    shared_work_dir(spark)
-
     def process(batch: DataFrame, _epoch: int) -> None:
-        months = cleaning.keyed_transactions(batch).select(month_key(F.col("tx_date")).alias(MONTH_KEY)).distinct()
-        months = materialize(months, "batch_months")
         merge_transactions_batch(spark, batch, transactions_path)
-        issues = materialize(_issue_months(spark, transactions_path, subscriptions, months), "batch_issues")
-        (
-            issues.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH_KEY)
-            .parquet(issues_path)
-        )
+        found = quality.classify_payments(cleaning.dedup_transactions(batch), subscriptions)
+        found.where(F.col("issue_type").isNotNull()).write.mode("append").parquet(issues_path)
 
     stream = raw_stream(spark, incoming, "raw_transactions", max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
@@ -183,18 +149,11 @@ def transaction_issue_stream(
 
 
 def read_issue_table(spark: SparkSession, issues_path: str) -> DataFrame:
-    schema = ", ".join(f"{c} string" for c in ISSUE_COLUMNS) + f", {MONTH_KEY} string"
-    return read_partitioned(spark, issues_path, schema).where(F.col("issue_type").isNotNull()).select(*ISSUE_COLUMNS)
-
-
-def _subscription_state_schema() -> str:
-    rec = (
-        "struct<customer_id:string,plan_type:string,start_date:date,end_date:date,amount:decimal(12,2)>"
+    """The issues of surviving payments."""
+    candidates = read_or_empty(
+        spark, issues_path, "tx_id string, sub_id string, tx_date date, status string, issue_type string, details string"
     )
-    return f"sub_id string, _lo {rec}, _hi {rec}, bucket int"
-
-
-STATE_BUCKETS = 64
+    return cleaning.keep_survivors(candidates).withColumn("customer_id", F.lit(None).cast("string")).select(*ISSUE_COLUMNS)
 
 
 def subscription_mrr_stream(
@@ -209,30 +168,15 @@ def subscription_mrr_stream(
 ) -> StreamingQuery:
     """Keep MRR current while subscription records arrive.
 
-    The state is, per sub_id, the smallest and largest cleaned record seen (min and
-    max merge associatively), stored in hash buckets of sub_id; a micro-batch
-    rewrites only the buckets it touches. A sub_id whose records differ is withdrawn
-    from S, exactly as in ``clean_subscriptions``. MRR is then recomputed from the
-    state and replaces the MRR table.
+    The state is, per sub_id, the smallest and largest cleaned record seen. Min and max
+    merge associatively, so a micro-batch only appends its own, and a replayed one changes
+    nothing. A sub_id whose records differ is withdrawn from S, exactly as in
+    ``clean_subscriptions``. MRR is then recomputed from the state and replaces the MRR table.
     """
 
-    shared_work_dir(spark)
-
     def process(batch: DataFrame, _epoch: int) -> None:
-        typed = cleaning.typed_subscriptions(batch)
-        fresh = cleaning.key_consistency(typed, "sub_id").select("sub_id", "_lo", "_hi")
-        fresh = fresh.withColumn("bucket", F.pmod(F.xxhash64("sub_id"), F.lit(STATE_BUCKETS)).cast("int"))
-        state = read_partitioned(spark, state_path, _subscription_state_schema())
-        current = state.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
-        merged = (
-            current.unionByName(fresh)
-            .groupBy("bucket", "sub_id")
-            .agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-        )
-        merged = materialize(merged, "subscription_state")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            state_path
-        )
+        fresh = cleaning.key_consistency(cleaning.typed_subscriptions(batch), "sub_id")
+        fresh.select("sub_id", "_lo", "_hi").write.mode("append").parquet(state_path)
         subs = subscriptions_from_state(spark, state_path)
         revenue.mrr_by_month(subs, as_of).write.mode("overwrite").parquet(mrr_path)
 
@@ -243,11 +187,10 @@ def subscription_mrr_stream(
 
 def subscriptions_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """S rebuilt from the streaming state: consistent keys only."""
-    state = read_partitioned(spark, state_path, _subscription_state_schema())
-    return state.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        "sub_id",
-        *[F.col(f"_lo.{c}").alias(c) for c in ("customer_id", "plan_type", "start_date", "end_date", "amount")],
-    )
+    record = "struct<customer_id:string,plan_type:string,start_date:date,end_date:date,amount:decimal(12,2)>"
+    seen = read_or_empty(spark, state_path, f"sub_id string, _lo {record}, _hi {record}")
+    state = seen.groupBy("sub_id").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    return state.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select("sub_id", "_lo.*")
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -120,6 +120,15 @@ def test_numeric_and_lexical_orderings_pick_different_survivors(spark):
     )
 
 
+def test_dropped_rows_of_one_dominant_group(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "COPIES_PER_ARRAY", 7)
+    rows = [(f"t{i}", " s1", None, "Success") for i in range(2, 300)] + [("t1", "s1", "no date", "Success")] * 20
+    raw = raw_from_rows(spark, [], [], rows + [("t5", "s2", None, "Success"), (None, None, None, None), (None, None, None, None)])
+    dropped = [tuple(r) for r in cleaning.dedup_dropped_rows(raw.transactions).collect()]
+    expected = [(*r, "t1") for r in rows[:-1]] + [(None,) * 5]
+    assert sorted(dropped, key=str) == sorted(expected, key=str)
+
+
 def test_issue_rules_on_boundaries(spark):
     raw = raw_from_rows(
         spark,

@@ -33,7 +33,7 @@ def test_no_python_in_plans(spark, name):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.payment_status_by_month(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<tx_id:string,sub_id:string,tx_date:string,status:string>" in plan
+    assert "ReadSchema: struct<sub_id:string,tx_date:string,status:string>" in plan
     plan = _plan(jobs.subscription_status_snapshot(spark, data_dir("sf0.001")))
     assert "amount" in plan
     plan = _plan(jobs.customer_months(spark, data_dir("sf0.001")))
@@ -46,6 +46,10 @@ def test_dedup_limits_each_group_before_the_shuffle(spark):
     assert "Partial" in plan and "Final" in plan
 
 
+def test_dropped_rows_sort_no_group_in_one_task(spark):
+    assert "Window" not in _plan(jobs.dedup_dropped_rows(spark, data_dir("sf0.001")))
+
+
 def test_islands_are_numbered_over_range_blocks(spark):
     from ledgerline.operators import analytics
 

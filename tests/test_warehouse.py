@@ -198,9 +198,22 @@ def test_incremental_merge_equals_one_pass_dedup(spark, tmp_path, cuts):
     path, log = str(tmp_path / f"t{len(cuts)}"), str(tmp_path / f"log{len(cuts)}")
     incremental.merge_batches(spark, batches[:1], path, log)
     incremental.merge_transactions_batch(spark, batches[0][1], path)
+    # A merge that stopped midway left some of its rows behind.
+    incremental.merge_transactions_batch(spark, batches[1][1].where("status = 'Success'"), path)
     merged = incremental.merge_batches(spark, batches, path, log)
-    assert _rows(merged) == _rows(cleaning.dedup_transactions(raw))
-    assert len(incremental.committed_batches(spark, log)) == len(batches)
+    expected = _rows(cleaning.dedup_transactions(raw))
+    assert _rows(merged) == expected
+    assert len(incremental.committed_batches(spark, log, [name for name, _ in batches])) == len(batches)
+    incremental.compact_transactions(spark, path, path + "_compact")
+    assert spark.read.parquet(path + "_compact").count() == len(expected)
+    assert _rows(incremental.read_transactions_table(spark, path + "_compact")) == expected
+
+
+def test_merge_reports_a_table_it_cannot_read(spark, tmp_path):
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part.parquet").write_text("not Parquet")  # deliberately corrupted for the test
+    with pytest.raises(Exception, match="part.parquet"):
+        incremental.read_transactions_table(spark, str(tmp_path / "broken")).collect()
 
 
 def test_issue_log_stamp(spark):
