@@ -5,11 +5,13 @@ The join is exact. Its steps keep dissimilar documents apart before any pair is
 1. Texts with equal sets form a class, and only its smallest document goes on.
 2. Two similar sets must share one of their first few tokens in any fixed order. Documents that share
    such a token are routed into one cell. The order puts rare tokens first, so few are shared by chance.
+   Cells of very many documents are split by set size, as similar sets have similar sizes.
 3. In each cell a signature tree finds the links. Cells of any size are cut into blocks: each block is
    first joined with one hub block, which links up groups of near copies at linear cost; then whatever
    isn't in the cell's largest group is joined with all its blocks.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -77,8 +79,8 @@ def similar_classes(documents: DataFrame, width: int = 5, percent: int = 80) ->
     scratch.release_shuffles()
     hubs = routes.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub < _last").select("token", "hub")
     shared = routes.join(hubs, "token").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    heads = members.where("doc_id = head").select(F.col("doc_id").alias("id")).distinct()
-    cells = connected_components(shared, scratch, "cells").join(heads, "id", "left_semi")
+    heads = members.where("doc_id = head").groupBy(F.col("doc_id").alias("id")).agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    cells = connected_components(shared, scratch, "cells").join(heads, "id")
 
     links = _cell_links(documents, cells, scratch, width, percent)
     same = members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
@@ -166,7 +168,10 @@ def _routes(documents: DataFrame, common: np.ndarray, total: int, width: int, pe
 
 
 def _cell_links(documents: DataFrame, cells: DataFrame, scratch: Scratch, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each cell."""
+    """Links (a, b) that connect all similar documents of each cell.
+
+    `cells` has a row per document: id, component, and the sizes of its smallest and largest set.
+    """
 
     wanted = documents.sparkSession.sparkContext.broadcast(id_filter(cells))
 
@@ -189,9 +194,11 @@ def _cell_links(documents: DataFrame, cells: DataFrame, scratch: Scratch, width:
             found += [(ids[part[a]], ids[part[b]]) for a, b in tree.linking(percent)]
         return pa.table(np.array(found, dtype=np.int64).reshape(-1, 2).T.tolist(), schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    blocks = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = cells.join(blocks, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("cell"), "blocks")
+    placed = _split_by_size(cells, percent)
+    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = placed.join(blocks, "cell").select("doc_id", "cell", "blocks")
     payload = scratch.save(documents.mapInArrow(sets, "doc_id long, tokens array<long>").join(placed, "doc_id"), "payload")
+    scratch.release_shuffles()
     # Small cells share tasks' groups, so that a group isn't made for each few documents.
     small = payload.where("blocks = 1").withColumn("_group", F.pmod(F.xxhash64("cell"), F.lit(max(1, cells.count() // BLOCK))))
     links = small.groupBy("_group").applyInArrow(joined, "a long, b long")
@@ -210,12 +217,26 @@ def _cell_links(documents: DataFrame, cells: DataFrame, scratch: Scratch, width:
     amount = rest.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_parts"))
     each = large.join(amount, "cell")
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), "_parts").cast("int")
-    left = each.join(rest.select("doc_id"), "doc_id", "left_semi").withColumn("_part", part).withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    left = each.join(rest, ["doc_id", "cell"], "left_semi").withColumn("_part", part).withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     right = each.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).withColumn("_with", F.col("_block"))
     pairs = left.unionByName(right).groupBy("cell", "_part", "_with").applyInArrow(joined, "a long, b long")
     return links.unionByName(scratch.save(pairs, "more_links"))
 
 
+def _split_by_size(cells: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, cell): components as cells, those of more than a block split into bands of set sizes.
+
+    The sizes of similar sets differ by a factor of 100 / percent at most. Bands are that wide, and a
+    document is in its own band and the next one, so two similar documents meet in at least one.
+    """
+    width = math.log(100 / min(percent, 99)) * (1 + 1e-9)  # a little wider, against rounding
+    low, high = (F.floor(F.log(F.col(c)) / F.lit(width)) for c in ("low", "high"))
+    amounts = cells.groupBy("component").agg(F.count("*").alias("_n"))
+    bands = F.when(F.col("_n") > BLOCK, F.sequence(low, high + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    banded = cells.join(amounts, "component").select(F.col("id").alias("doc_id"), "component", F.explode(bands).alias("_band"))
+    return banded.select("doc_id", F.xxhash64("component", "_band").alias("cell"))
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose sets of three-word shingles overlap by at least 90 %."""
     return similar_classes(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, percent=90)
