@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
+    accounts,
     analytics,
     arrival,
     checks,
@@ -229,6 +230,19 @@ def customer_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.customer_movements(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
 
 
+def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.revenue_concentration(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
+
+
+def customer_churn_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.customer_churn_by_month(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
+
+
+def net_revenue_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return accounts.net_revenue_retention_by_cohort(w.customers, w.subscriptions, EXPORT_AS_OF)
+
+
 def subscription_status_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.subscription_status_snapshot(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
 
