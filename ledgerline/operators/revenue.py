@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.islands import number_islands
-from ledgerline.functions.money import from_twelfths, monthly_twelfths
+from ledgerline.functions.money import from_twelfths, full_twelfths, is_annual, monthly_twelfths
 from ledgerline.functions.periods import (
     covering_totals,
     date_lit,
@@ -258,3 +258,34 @@ def mrr_vs_collected(subscriptions: DataFrame, transactions: DataFrame, as_of=No
     return mrr.join(cash, "month_start", "full").select(
         "month_start", "mrr", F.col("collected").cast("decimal(28,6)").alias("collected")
     )
+
+
+def deferred_revenue_by_month(subscriptions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Revenue billed, recognized and still deferred, per month and without gaps.
+
+    A successful payment is billed in its month at its subscription's price. An annual one is
+    recognized in twelve equal parts from that month on, any other at once.
+    """
+    paid = (
+        transactions.where((F.col("status") == "Success") & F.col("tx_date").isNotNull())
+        .groupBy("sub_id", month_start("tx_date").alias("month"))
+        .agg(F.count("*").alias("payments"))
+    )
+    prices = subscriptions.where(F.col("amount").isNotNull()).select("sub_id", "amount", is_annual("plan_type").alias("annual"))
+    billed = paid.join(prices, "sub_id").groupBy("month", "annual").agg(F.sum(F.col("amount") * F.col("payments")).alias("value"))
+    # At most two rows per month are left, so what follows is bounded by the calendar.
+    last = F.when(F.col("annual"), F.add_months("month", 11)).otherwise(F.col("month"))
+    parts = billed.select("annual", "value", F.posexplode(month_series("month", last)).alias("pos", "month_start"))
+    months = parts.groupBy("month_start").agg(
+        F.sum(F.when(F.col("pos") == 0, full_twelfths("value"))).alias("billed"),
+        F.sum(F.when(F.col("annual"), F.col("value")).otherwise(full_twelfths("value"))).alias("recognized"),
+    )
+    every = months.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    filled = every.select(F.explode(month_series("lo", "hi")).alias("month_start")).join(months, "month_start", "left").na.fill(0)
+    open_ = F.sum(F.col("billed") - F.col("recognized")).over(Window.orderBy("month_start"))
+    return filled.select(
+        "month_start",
+        from_twelfths("billed").alias("billed"),
+        from_twelfths("recognized").alias("recognized"),
+        from_twelfths(open_).alias("deferred"),
+    )

@@ -222,6 +222,11 @@ def mrr_vs_collected(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.mrr_vs_collected(w.subscriptions, w.payments, EXPORT_AS_OF)
 
 
+def deferred_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return revenue.deferred_revenue_by_month(w.subscriptions, w.payments)
+
+
 def active_subscriptions_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.active_subscriptions_by_month(Warehouse.load(spark, source_dir).subscriptions, EXPORT_AS_OF)
 

@@ -62,6 +62,17 @@ def test_mrr_next_to_cash(wh):
     assert found[month("2024-07")] == (Decimal("175.5"), None)
 
 
+def test_deferred_revenue(wh):
+    found = {r[0]: tuple(r[1:]) for r in revenue.deferred_revenue_by_month(wh.subscriptions, wh.payments).collect()}
+    assert len(found) == 25 and max(found) == month("2026-04")
+    assert found[month("2024-04")] == (1200, 100, 1100)
+    assert found[month("2024-06")] == (Decimal("45.5"), Decimal("145.5"), 900)
+    assert found[month("2025-03")] == (0, 100, 0)
+    assert found[month("2025-04")] == (0, 0, 0)
+    assert found[month("2025-05")] == (1200, 100, 1100)
+    assert found[month("2026-04")] == (0, 100, 0)
+
+
 def test_activity_and_states(wh):
     active = {r[0]: tuple(r[1:]) for r in revenue.active_subscriptions_by_month(wh.subscriptions, DATE_B).collect()}
     assert (active[month("2024-04")], active[month("2024-07")], active[month("2025-05")]) == ((2, 2), (3, 3), (1, 1))
