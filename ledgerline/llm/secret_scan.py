@@ -8,7 +8,7 @@ findings. Everything runs as DataFrame functions and Spark's own forest.
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.storage import Scratch
@@ -19,10 +19,11 @@ ANNOUNCED = r"(?i)(passw|passphrase|secret|token|api.?key|credential|private.?ke
 #: A candidate is a run of at least 16 key characters that has a digit or an issuer's beginning.
 CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|{ISSUED})[A-Za-z0-9+/_-]{{16,}}"
 EXAMPLE_PATH = r"(?i)(test|example|sample|doc|fixture)"
-#: The most labelled findings that the forest is fitted on, and the words in the dictionary.
+#: About the most findings of one label and kind that the forest is fitted on, and the words in the dictionary.
 FIT_ROWS, DICTIONARY_WORDS = 50_000, 20_000
 MASK = "[SECRET]"
 _KEYS = ["doc_id", "place", "value"]
+_KIND = ["issued", "announced"]
 _FEATURES = ["length", "digits", "capitals", "changes", "consonants", "covered", "example_path", "announced", "issued", "assigned", "neighbour"]
 
 
@@ -81,6 +82,22 @@ def _features(findings: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
+def _draw(known: DataFrame, amounts: list[Row]) -> DataFrame:
+    """Draw findings by hash, up to FIT_ROWS of each label and kind, so that rare ones all stay.
+
+    Both labels get the same total `weight`, however rare one of them is.
+    """
+    share, weight = F.lit(0.0), F.lit(0.0)
+    drawn = {label: sum(min(r["count"], FIT_ROWS) for r in amounts if r["label"] == label) for label in {r["label"] for r in amounts}}
+    for r in amounts:
+        same = F.col("label") == r["label"]
+        for name in _KIND:
+            same &= F.col(name) == r[name]
+        share = F.when(same, F.lit(FIT_ROWS / r["count"])).otherwise(share)
+        weight = F.when(same, F.lit(sum(drawn.values()) / drawn[r["label"]])).otherwise(weight)
+    return known.where(F.pmod(F.xxhash64(*_KEYS), F.lit(1_000_000)) < share * 1_000_000).withColumn("weight", weight)
+
+
 def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """(doc_id, place, value, score) of the secrets in documents (doc_id, text, source).
 
@@ -94,12 +111,13 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, thresh
     labelled = rule_labels(found) if labelled is None else labelled
     rows = scratch.save(_features(found, scratch.save(dictionary(documents), "dictionary")), "features")
     rows = VectorAssembler(inputCols=_FEATURES, outputCol="vector").transform(rows)
-    known = rows.join(labelled.select(*_KEYS, "label").distinct(), _KEYS).orderBy(F.xxhash64(*_KEYS)).limit(FIT_ROWS)
-    known = scratch.save(known.select("vector", F.col("label").cast("double").alias("label")), "labelled")
-    kinds = [r[0] for r in known.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return rows.withColumn("score", F.lit(kinds[0] if kinds else 0.0)).where(F.col("score") >= threshold).select(*_KEYS, "score")
-    forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=24, maxDepth=6, seed=11).fit(known)
+    known = rows.join(labelled.select(*_KEYS, F.col("label").cast("double").alias("label")).distinct(), _KEYS)
+    known = scratch.save(known.select(*_KEYS, *_KIND, "vector", "label"), "labelled")
+    amounts = known.where("label IS NOT NULL").groupBy("label", *_KIND).count().collect()
+    labels = {r["label"] for r in amounts}
+    if len(labels) < 2:
+        return rows.withColumn("score", F.lit(max(labels, default=0.0))).where(F.col("score") >= threshold).select(*_KEYS, "score")
+    forest = RandomForestClassifier(featuresCol="vector", labelCol="label", weightCol="weight", numTrees=24, maxDepth=6, seed=11).fit(_draw(known, amounts))
     scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
     return scratch.save(scored.where(F.col("score") >= threshold).select(*_KEYS, "score"), "secrets")
 
