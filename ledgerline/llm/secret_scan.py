@@ -13,35 +13,73 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.storage import Scratch
 
-#: Issuers' fixed beginnings of keys, and words that announce a credential.
-ISSUED = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|xox[abeprs]-|sk_live_|sk-|glpat-|eyJ)"
-ANNOUNCED = r"(?i)(passw|passphrase|secret|token|api.?key|credential|private.?key|bearer|auth)"
-#: A candidate is a run of at least 16 key characters that has a digit or an issuer's beginning.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|{ISSUED})[A-Za-z0-9+/_-]{{16,}}"
+#: Issuers' fixed beginnings of keys.
+ISSUED = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|xox[abeprs]-|sk_live_|sk-(?=[A-Za-z_-]*[0-9])|glpat-|eyJ)"
+#: Words that announce a credential. They end where a word ends; the short ones also begin there.
+ANNOUNCER = (
+    r"(?:(?i:passw(?:or)?ds?|passwort|passphrase|pwd|secrets?|tokens?|credentials?|(?:api|access|private|secret)[_.-]?keys?)"
+    r"|(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:pass|auth|authorization|bearer))(?![a-z]|(?<=[A-Z])[A-Z])"
+)
+#: A private key in PEM form, whole or cut off after its first lines.
+PEM = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:(?:\s{1,4}[A-Za-z-]{4,20}: [^\r\n]{1,200}){0,4}[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,30}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n\\]{16,}(?<![\r\n]))"
+#: The password in a web address: scheme://user:password@host.
+ADDRESS = r"""://[^\s/:@"'<>]{0,200}:([^\s/"'<>]{1,500})@"""
+#: A value of at least four characters after an announcing word and '=' or ':', in quotes or up to a space.
+ASSIGNED = (
+    rf"""(?<![\w.-])[\w.-]{{0,80}}?{ANNOUNCER}[\w.-]{{0,40}}[\\"'\])]{{0,3}}\s{{0,3}}(?:=>|:=|==?|:)\s{{0,3}}(?:(?i:bearer|basic)\s)?(?![a-z+]{{0,20}}{ADDRESS.replace("([", "(?:[")})"""
+    r"""(?:\\?"([^"\r\n\\]{4,4096})\\?"|'([^'\r\n]{4,4096})'|([^\s"'<>&]{3,4096}(?:&(?!\w{1,40}=)[^\s"'<>&]{0,4096}){0,20}(?<![,.;:)\]}])))"""
+)
+#: A run of at least 16 key characters that has a digit or an issuer's beginning, and isn't itself the name of a value.
+LONG = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|{ISSUED})(?![A-Za-z0-9+/_-]*{ANNOUNCER}[\w.-]{{0,40}}[\"']?\s{{0,3}}[=:])[A-Za-z0-9+/_-]{{16,}}"
+CANDIDATE = f"{PEM}|{ADDRESS}|{ASSIGNED}|{LONG}"
+_SPACE = r"[\x20\x09-\x0D]+"
 EXAMPLE_PATH = r"(?i)(test|example|sample|doc|fixture)"
 #: About the most findings of one label and kind that the forest is fitted on, and the words in the dictionary.
 FIT_ROWS, DICTIONARY_WORDS = 50_000, 20_000
 MASK = "[SECRET]"
 _KEYS = ["doc_id", "place", "value"]
 _KIND = ["issued", "announced"]
-_FEATURES = ["length", "digits", "capitals", "changes", "consonants", "covered", "example_path", "announced", "issued", "assigned", "neighbour"]
+_FEATURES = ["length", "digits", "capitals", "changes", "consonants", "covered", "example_path", "announced", "issued", "neighbour"]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """(doc_id, path, place, value, before, within, after) of every candidate in documents (doc_id, text, source).
+    """(doc_id, path, place, value, issued, announced, before, after) of every candidate in documents (doc_id, text, source).
 
-    `place` is the number of its word, `within` that word, `before` and `after` the three words around it.
+    `place` is the number of the word that the value begins in, `before` and `after` up to three words
+    around it. `issued` tells that its form alone makes it a credential: issuers' keys, private keys and
+    passwords in web addresses.
     """
-    rows = documents.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.col("source").cast("string").alias("path"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
-    places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.element_at("words", i).rlike(CANDIDATE))
-    found = rows.withColumn("place", F.explode(places)).withColumn("within", F.element_at("words", F.col("place")))
-    first = F.greatest(F.lit(1), F.col("place") - 3)
-    around = found.select(
-        "doc_id", "path", "place", "within",
-        F.concat_ws(" ", F.slice("words", first, F.col("place") - first)).alias("before"),
-        F.concat_ws(" ", F.slice("words", F.col("place") + 1, F.lit(3))).alias("after"),
+    rows = documents.where(F.col("text").rlike(CANDIDATE)).select(
+        "doc_id", F.col("source").cast("string").alias("path"),
+        F.split("text", CANDIDATE, -1).alias("between"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("matches"),
+    )
+
+    def spaces(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(_SPACE))
+
+    steps = F.zip_with("between", "matches", lambda text, match: spaces(text) + F.coalesce(spaces(match), F.lit(0)))
+    rows = rows.withColumn("steps", steps)
+
+    def one(i: Column) -> Column:
+        upto = F.aggregate(F.slice("steps", F.lit(1), i), F.lit(1), lambda total, n: total + n)
+        return F.struct(
+            F.element_at("matches", i).alias("match"), upto.alias("upto"),
+            F.regexp_extract(F.right(F.element_at("between", i), F.lit(200)), r"(?:\S+\s+){0,3}\S*$", 0).alias("before"),
+            F.regexp_extract(F.left(F.element_at("between", i + 1), F.lit(200)), r"^\S*(?:\s+\S+){0,3}", 0).alias("after"),
+        )
+
+    found = rows.select("doc_id", "path", F.explode(F.transform(F.sequence(F.lit(1), F.size("matches")), one)).alias("one")).select("doc_id", "path", "one.*")
+    match = F.col("match")
+    assigned = F.concat(*[F.regexp_extract(match, f"^{ASSIGNED}", i) for i in (1, 2, 3)])
+    address = match.startswith("://")
+    value = F.when(address, F.regexp_extract(match, ADDRESS, 1)).when(assigned != "", assigned).otherwise(match)
+    found = found.withColumn("value", value)
+    return found.select(
+        "doc_id", "path", (F.col("upto") - spaces(F.col("value"))).alias("place"), "value",
+        (address | match.startswith("-----BEGIN ") | F.col("value").rlike(f"^{ISSUED}[A-Za-z0-9+/_-]{{8}}")).alias("issued"),
+        ((F.col("value") != match) & ~address | F.col("before").rlike(ANNOUNCER + r"""[\s:="'(\[]{0,5}$""")).alias("announced"),
+        "before", "after",
     )
-    return around.withColumn("value", F.explode(F.regexp_extract_all("within", F.lit(CANDIDATE), F.lit(0))))
 
 
 def dictionary(documents: DataFrame) -> DataFrame:
@@ -52,15 +90,10 @@ def dictionary(documents: DataFrame) -> DataFrame:
 
 def rule_labels(findings: DataFrame) -> DataFrame:
     """Label findings by what is certain: issued keys and announced values are secrets, other strings aren't."""
-    value = F.col("value").rlike("^" + ISSUED) | (_announced() & F.col("value").rlike("[A-Za-z]"))
+    value = F.col("issued") | (F.col("announced") & F.col("value").rlike("[A-Za-z]"))
     return findings.select(*_KEYS, value.cast("double").alias("label"))
 
 
-def _announced() -> Column:
-    lead = F.split_part(F.col("within"), F.col("value"), F.lit(1))
-    return lead.rlike(ANNOUNCED) | F.element_at(F.split("before", " "), -1).rlike(ANNOUNCED) | F.col("before").rlike(ANNOUNCED + r"\S* ?[=:]$")
-
-
 def _features(findings: DataFrame, words: DataFrame) -> DataFrame:
     value, length = F.col("value"), F.length("value")
 
@@ -76,9 +109,8 @@ def _features(findings: DataFrame, words: DataFrame) -> DataFrame:
         share("(?i)[bcdfghjklmnpqrstvwxz]{3}").alias("consonants"),
         (F.coalesce("_letters", F.lit(0)) / length).alias("covered"),
         F.coalesce(F.col("path").rlike(EXAMPLE_PATH), F.lit(False)).cast("double").alias("example_path"),
-        _announced().cast("double").alias("announced"), value.rlike("^" + ISSUED).cast("double").alias("issued"),
-        F.concat_ws(" ", "before", "within").rlike(r"[=:]").cast("double").alias("assigned"),
-        F.pmod(F.xxhash64(F.lower(F.element_at(F.split("before", " "), -1))), F.lit(32)).cast("double").alias("neighbour"),
+        F.col("announced").cast("double").alias("announced"), F.col("issued").cast("double").alias("issued"),
+        F.pmod(F.xxhash64(F.lower(F.regexp_extract("before", r"(\S*)\s*$", 1))), F.lit(32)).cast("double").alias("neighbour"),
     )
 
 
@@ -117,7 +149,7 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, thresh
     labels = {r["label"] for r in amounts}
     if len(labels) < 2:
         return rows.withColumn("score", F.lit(max(labels, default=0.0))).where(F.col("score") >= threshold).select(*_KEYS, "score")
-    forest = RandomForestClassifier(featuresCol="vector", labelCol="label", weightCol="weight", numTrees=24, maxDepth=6, seed=11).fit(_draw(known, amounts))
+    forest = RandomForestClassifier(featuresCol="vector", labelCol="label", weightCol="weight", bootstrap=False, numTrees=24, maxDepth=6, seed=11).fit(_draw(known, amounts))
     scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
     return scratch.save(scored.where(F.col("score") >= threshold).select(*_KEYS, "score"), "secrets")
 
@@ -126,7 +158,10 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     """Replace every secret in documents' texts by a mask; all documents and columns stay."""
     secrets = scan_secrets(documents).groupBy("doc_id").agg(F.collect_set("value").alias("_secrets")).withColumnRenamed("doc_id", "_doc")
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    quoted = F.transform(longest_first, lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    # Whole values only: a short password may also be a part of ordinary words.
+    pattern = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), F.array_join(quoted, "|"), F.lit(")(?![A-Za-z0-9])"))
+    clean = F.regexp_replace("text", pattern, F.lit(MASK))
     joined = documents.join(secrets, documents["doc_id"] == F.col("_doc"), "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
 
