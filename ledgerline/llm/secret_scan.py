@@ -1,8 +1,11 @@
 """Secret scan: find strings that look like credentials, then let a random forest drop false alarms.
 
-The forest looks at a candidate's length, the transitions between its characters, how much of it
-dictionary words cover, the path of its document, and the words around it. It learns from labelled
-findings. Everything runs as DataFrame functions and Spark's own forest.
+What announces a value (a name such as "password") raises the alarm. The forest then judges the value
+itself by its length, the transitions between its characters, how much of it dictionary words cover,
+the path of its document, and the words around it. It learns from labelled findings. Without any, it
+learns how announced values differ from ordinary words and addresses; the announcing word isn't among
+its features then, so "password: required" can be told from a password. Everything runs as DataFrame
+functions and Spark's own forest.
 """
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -39,7 +42,9 @@ FIT_ROWS, DICTIONARY_WORDS = 50_000, 20_000
 MASK = "[SECRET]"
 _KEYS = ["doc_id", "place", "value"]
 _KIND = ["issued", "announced"]
-_FEATURES = ["length", "digits", "capitals", "changes", "consonants", "covered", "example_path", "announced", "issued", "neighbour"]
+_SHAPE = ["length", "digits", "capitals", "symbols", "changes", "consonants", "covered", "example_path", "prose"]
+#: Features only where labels come from elsewhere: rules label by them.
+_EVIDENCE = [*_KIND, "neighbour"]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", "path", (F.col("upto") - spaces(F.col("value"))).alias("place"), "value",
         (address | match.startswith("-----BEGIN ") | F.col("value").rlike(f"^{ISSUED}[A-Za-z0-9+/_-]{{8}}")).alias("issued"),
-        ((F.col("value") != match) & ~address | F.col("before").rlike(ANNOUNCER + r"""[\s:="'(\[]{0,5}$""")).alias("announced"),
+        ((F.col("value") != match) & ~address | F.col("value").rlike("[A-Za-z]") & F.col("before").rlike(ANNOUNCER + r"""[\s:="'(\[]{0,5}$""")).alias("announced"),
         "before", "after",
     )
 
@@ -88,10 +93,25 @@ def dictionary(documents: DataFrame) -> DataFrame:
     return words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).select("word")
 
 
-def rule_labels(findings: DataFrame) -> DataFrame:
-    """Label findings by what is certain: issued keys and announced values are secrets, other strings aren't."""
-    value = F.col("issued") | (F.col("announced") & F.col("value").rlike("[A-Za-z]"))
-    return findings.select(*_KEYS, value.cast("double").alias("label"))
+def rule_examples(findings: DataFrame, words: DataFrame) -> DataFrame:
+    """Findings labelled by where they stand, with ordinary words to compare them with; each value once.
+
+    Issued and announced values have label 1. Parts of web addresses have 0, and so do words that follow
+    announced values and dictionary words put in their place. Other strings, such as hashes and ids,
+    are left out: they look like credentials.
+    """
+    alarms = findings.where("issued OR announced")
+    address = findings.where(~(F.col("issued") | F.col("announced")) & F.col("before").rlike(r"://\S*$"))
+    following = F.regexp_extract("after", r"""\s([^\s"'<>]{3,}[^\s"'<>,.;:)\]}])""", 1)
+    bins = F.lit(max(1, words.count()))
+    case = F.pmod(F.xxhash64(*_KEYS), F.lit(4))
+    written = F.when(case == 0, F.initcap("word")).when(case == 1, F.upper("word")).otherwise(F.col("word"))
+    placed = alarms.withColumn("_bin", F.pmod(F.xxhash64(*_KEYS), bins)).join(words.withColumn("_bin", F.pmod(F.xxhash64("word"), bins)), "_bin")
+    ordinary = alarms.withColumn("value", following).where("value <> ''").unionByName(placed.withColumn("value", written).select(*alarms.columns))
+    ordinary = ordinary.withColumn("announced", F.lit(False)).withColumn("issued", F.lit(False)).unionByName(address)
+    examples = alarms.withColumn("label", F.lit(1.0)).unionByName(ordinary.withColumn("label", F.lit(0.0)))
+    rest = [c for c in findings.columns if c != "value"]
+    return examples.groupBy("label", "value").agg(F.min(F.struct(*rest)).alias("one")).select("label", "value", "one.*")
 
 
 def _features(findings: DataFrame, words: DataFrame) -> DataFrame:
@@ -102,13 +122,15 @@ def _features(findings: DataFrame, words: DataFrame) -> DataFrame:
 
     parts = findings.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
     covered = parts.join(words, "word").groupBy("value").agg(F.sum(F.length("word")).alias("_letters"))
+    around = F.concat("before", F.lit(" "), "after")
     return findings.join(covered, "value", "left").select(
-        *_KEYS,
-        length.cast("double").alias("length"), share("[0-9]").alias("digits"), share("[A-Z]").alias("capitals"),
+        *_KEYS, *[c for c in findings.columns if c == "label"],
+        length.cast("double").alias("length"), share("[0-9]").alias("digits"), share("[A-Z]").alias("capitals"), share("[^A-Za-z0-9]").alias("symbols"),
         share("(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]|(?<=[a-z])[A-Z]").alias("changes"),
         share("(?i)[bcdfghjklmnpqrstvwxz]{3}").alias("consonants"),
         (F.coalesce("_letters", F.lit(0)) / length).alias("covered"),
         F.coalesce(F.col("path").rlike(EXAMPLE_PATH), F.lit(False)).cast("double").alias("example_path"),
+        (F.regexp_count(around, F.lit(r"[\p{L}\s]")) / F.length(around)).alias("prose"),
         F.col("announced").cast("double").alias("announced"), F.col("issued").cast("double").alias("issued"),
         F.pmod(F.xxhash64(F.lower(F.regexp_extract("before", r"(\S*)\s*$", 1))), F.lit(32)).cast("double").alias("neighbour"),
     )
@@ -133,24 +155,32 @@ def _draw(known: DataFrame, amounts: list[Row]) -> DataFrame:
 def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """(doc_id, place, value, score) of the secrets in documents (doc_id, text, source).
 
-    `labelled` has earlier findings (doc_id, place, value, label 0 or 1) of these documents; without
-    it, rules label them. The score is the forest's probability. Null and empty texts have no
-    findings; a null source is a path that tells nothing. If all labels are alike, they decide
-    alone. Repeated rows give repeated findings.
+    `labelled` has earlier findings (doc_id, place, value, label 0 or 1) of these documents. Without
+    it, issued keys are secrets for certain (score 1), and the forest judges announced values; dictionary
+    words don't pass as passwords. The score is the forest's probability, with both labels equally
+    frequent. Null and empty texts have no findings; a null source is a path that tells nothing. If all
+    labels are alike, they decide alone. Repeated rows give repeated findings.
     """
     scratch = Scratch(documents.sparkSession, "secret_scan")
     found = scratch.save(find_candidates(documents), "candidates")
-    labelled = rule_labels(found) if labelled is None else labelled
-    rows = scratch.save(_features(found, scratch.save(dictionary(documents), "dictionary")), "features")
-    rows = VectorAssembler(inputCols=_FEATURES, outputCol="vector").transform(rows)
-    known = rows.join(labelled.select(*_KEYS, F.col("label").cast("double").alias("label")).distinct(), _KEYS)
-    known = scratch.save(known.select(*_KEYS, *_KIND, "vector", "label"), "labelled")
-    amounts = known.where("label IS NOT NULL").groupBy("label", *_KIND).count().collect()
+    words = scratch.save(dictionary(documents), "dictionary")
+    vectors = VectorAssembler(inputCols=_SHAPE if labelled is None else _SHAPE + _EVIDENCE, outputCol="vector")
+    if labelled is None:
+        rows = vectors.transform(scratch.save(_features(found.where("issued OR announced"), words), "features"))
+        known = vectors.transform(_features(rule_examples(found, words), words))
+    else:
+        rows = vectors.transform(scratch.save(_features(found, words), "features"))
+        known = rows.join(labelled.select(*_KEYS, F.col("label").cast("double").alias("label")).distinct(), _KEYS)
+    known = scratch.save(known.select(*_KEYS, *_KIND, "vector", "label").where("label IS NOT NULL"), "labelled")
+    amounts = known.groupBy("label", *_KIND).count().collect()
     labels = {r["label"] for r in amounts}
     if len(labels) < 2:
-        return rows.withColumn("score", F.lit(max(labels, default=0.0))).where(F.col("score") >= threshold).select(*_KEYS, "score")
-    forest = RandomForestClassifier(featuresCol="vector", labelCol="label", weightCol="weight", bootstrap=False, numTrees=24, maxDepth=6, seed=11).fit(_draw(known, amounts))
-    scored = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        scored = rows.withColumn("score", F.lit(max(labels, default=0.0)))
+    else:
+        forest = RandomForestClassifier(featuresCol="vector", labelCol="label", weightCol="weight", bootstrap=False, numTrees=24, maxDepth=6, seed=11)
+        scored = forest.fit(_draw(known, amounts)).transform(rows).withColumn("score", vector_to_array("probability")[1])
+    if labelled is None:
+        scored = scored.withColumn("score", F.when(F.col("issued") == 1, 1.0).otherwise(F.col("score")))
     return scratch.save(scored.where(F.col("score") >= threshold).select(*_KEYS, "score"), "secrets")
 
 
