@@ -88,40 +88,32 @@ def covering_totals(
     change months per key, which the calendar bounds, not to intervals x months; an
     open-ended 9999-12-31 end date costs one delta row, not 96,000 rows.
     """
-    keys = list(keys)
-    start_cols = [F.lit(1).alias("d_n")]
-    end_cols = [F.lit(-1).alias("d_n")]
-    sums = [F.sum("d_n").alias("d_n")]
-    run_cols = []
-    w_all = Window.partitionBy(*keys).orderBy("m")
-    w_run = w_all.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = [F.lit(1).alias("d_n")]
+    ends = [F.lit(-1).alias("d_n")]
     for v in values:
         present = F.col(v).isNotNull().cast("int")
-        start_cols += [F.col(v).alias(f"d_{v}"), present.alias(f"d_{v}_n")]
-        end_cols += [(-F.col(v)).alias(f"d_{v}"), (-present).alias(f"d_{v}_n")]
-        sums += [F.sum(f"d_{v}").alias(f"d_{v}"), F.sum(f"d_{v}_n").alias(f"d_{v}_n")]
-        run_cols += [
-            F.sum(f"d_{v}").over(w_run).alias(v),
-            F.sum(f"d_{v}_n").over(w_run).alias(f"{v}_n"),
-        ]
-    starts = intervals.select(*keys, F.col("lo").alias("m"), *start_cols)
-    ends = intervals.select(*keys, F.add_months("hi", 1).alias("m"), *end_cols)
-    deltas = starts.unionByName(ends).groupBy(*keys, "m").agg(*sums)
-    running = deltas.select(
-        *keys,
-        "m",
-        F.lead("m").over(w_all).alias("next_m"),
-        F.sum("d_n").over(w_run).alias("n"),
-        *run_cols,
+        starts += [F.col(v).alias(f"d_{v}"), present.alias(f"d_{v}_n")]
+        ends += [(-F.col(v)).alias(f"d_{v}"), (-present).alias(f"d_{v}_n")]
+    changes = intervals.select(*keys, F.col("lo").alias("m"), *starts).unionByName(
+        intervals.select(*keys, F.add_months("hi", 1).alias("m"), *ends)
+    )
+    return totals_from_changes(changes, keys, values)
+
+
+def totals_from_changes(changes: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """Monthly totals from what changes at the start of months; see ``covering_totals`` for the result.
+
+    ``changes`` holds ``keys``, the month ``m``, ``d_n`` (intervals that begin less those that have ended) and
+    for each value ``d_<value>`` and ``d_<value>_n`` alike.
+    """
+    keys = list(keys)
+    by_month = Window.partitionBy(*keys).orderBy("m")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ["n", *[c for v in values for c in (v, f"{v}_n")]]
+    summed = changes.groupBy(*keys, "m").agg(*[F.sum(f"d_{c}").alias(f"d_{c}") for c in totals])
+    running = summed.select(
+        *keys, "m", F.lead("m").over(by_month).alias("next_m"), *[F.sum(f"d_{c}").over(so_far).alias(c) for c in totals]
     )
-    out_values = []
-    for v in values:
-        out_values += [v, f"{v}_n"]
     return running.where(F.col("n") > 0).select(
-        *keys,
-        F.explode(month_series(F.col("m"), F.add_months("next_m", -1))).alias(
-            "month_start"
-        ),
-        "n",
-        *out_values,
+        *keys, F.explode(month_series(F.col("m"), F.add_months("next_m", -1))).alias("month_start"), *totals
     )

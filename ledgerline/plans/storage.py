@@ -60,6 +60,19 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The entries of a folder as paths that begin with ``path``; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f"{path}/{entry.getPath().getName()}" for entry in system.listStatus(target)] if system.exists(target) else []
+
+
+def has_file(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class Scratch:
     """Intermediates of one run, in a folder of its own, dropped as soon as nobody reads them.
 

@@ -4,7 +4,7 @@ Every job reads its folder with the declared all-string schema and keeps its pro
 in a checkpoint folder, so it can be stopped and restarted at any point. Sinks are
 exactly-once: the Parquet file sink commits through its own log, and the
 ``foreachBatch`` sinks either merge idempotently (a replayed micro-batch changes
-nothing) or replace a result that is complete in every batch.
+nothing) or write a result that is complete in every batch as a new version.
 
 The jobs run with ``trigger(availableNow=True)`` by default: process what has
 arrived, then stop; schedule them to run again, or pass a processing-time trigger
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.periods import month_start
-from ledgerline.operators import cleaning, quality, revenue
+from ledgerline.functions.money import from_twelfths, monthly_twelfths
+from ledgerline.functions.periods import date_lit, month_start, totals_from_changes
+from ledgerline.operators import cleaning, quality
 from ledgerline.plans.incremental import merge_transactions_batch, read_or_empty, read_transactions_table
+from ledgerline.plans.storage import has_file, list_folders
 from ledgerline.schemas import ISSUE_COLUMNS, RAW_SCHEMAS
 
 
@@ -98,8 +100,8 @@ def success_counts_by_month(
     Only whether a (sub_id, day) group has a 'Success' row matters for the count, so
     a streaming ``dropDuplicates`` on the group keys (state kept per key, spread over
     the shuffle partitions, never expired) feeds a streaming count per month. Late
-    rows update past months. The complete result, one row per month, replaces the
-    table in each micro-batch.
+    rows update past months. The complete result, one row per month, is a new version
+    of the table after each micro-batch; ``read_success_counts`` reads the latest.
     """
     payments = cleaning.keyed_transactions(raw_stream(spark, incoming, "raw_transactions", max_files_per_trigger))
     successes = payments.where((F.col("status") == "Success") & F.col("tx_date").isNotNull())
@@ -109,17 +111,18 @@ def success_counts_by_month(
         .agg(F.count(F.lit(1)).alias("successes"))
     )
 
-    def replace(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace)
+        .foreachBatch(lambda batch, epoch: write_version(batch, table_path, epoch))
     )
     return _run(writer, available_now)
 
 
+def read_success_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_version(spark, table_path, "month_start date, successes bigint")
+
+
 def transaction_issue_stream(
     spark: SparkSession,
     incoming: str,
@@ -156,41 +159,90 @@ def read_issue_table(spark: SparkSession, issues_path: str) -> DataFrame:
     return cleaning.keep_survivors(candidates).withColumn("customer_id", F.lit(None).cast("string")).select(*ISSUE_COLUMNS)
 
 
+def _records_taken_in_and_out(key, batches, state):
+    """What a subscription's new records change in S: its first record comes in, a different one takes it out for good."""
+    import pandas as pd
+
+    record = state.get[0] if state.exists else None
+    known, effects = state.exists, []
+    for batch in batches:
+        for seen in batch["record"].unique():
+            if not known:
+                record, known = seen, True
+                effects.append((seen, 1))
+            elif record is not None and seen != record:
+                effects.append((record, -1))
+                record = None
+    state.update((record,))
+    yield pd.DataFrame(effects, columns=["record", "sign"])
+
+
+#: Per first and last month of subscriptions (no last month while they are open): how many there are, the sum of
+#: their monthly prices in twelfths, and how many have a price.
+PRICED_MONTHS = "lo date, hi date, n bigint, c12 decimal(38,2), priced bigint"
+
+
 def subscription_mrr_stream(
     spark: SparkSession,
     incoming: str,
-    state_path: str,
-    mrr_path: str,
+    totals_path: str,
     checkpoint: str,
-    as_of=None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep MRR current while subscription records arrive.
+    """Keep MRR current while subscription records arrive; ``read_mrr`` reads it for any date.
 
-    The state is, per sub_id, the smallest and largest cleaned record seen. Min and max
-    merge associatively, so a micro-batch only appends its own, and a replayed one changes
-    nothing. A sub_id whose records differ is withdrawn from S, exactly as in
-    ``clean_subscriptions``. MRR is then recomputed from the state and replaces the MRR table.
+    Keyed state remembers each sub_id's record. A new record adds its price to the months it covers, and a
+    sub_id seen again with other content is withdrawn, exactly as in ``clean_subscriptions``. A batch therefore
+    costs what it holds. The sums after each batch are a new version of a small table, built on the
+    version before it, so a repeated batch gives the same sums.
     """
+    spark_record = "customer_id string, plan_type string, start_date date, end_date date, amount decimal(12,2)"
+    typed = cleaning.typed_subscriptions(raw_stream(spark, incoming, "raw_subscriptions", max_files_per_trigger))
+    records = typed.where("sub_id IS NOT NULL").select("sub_id", F.to_json(F.struct(*[c for c in typed.columns if c != "sub_id"])).alias("record"))
+    effects = records.groupBy("sub_id").applyInPandasWithState(
+        _records_taken_in_and_out, "record string, sign int", "record string", "update", "NoTimeout"
+    )
 
-    def process(batch: DataFrame, _epoch: int) -> None:
-        fresh = cleaning.key_consistency(cleaning.typed_subscriptions(batch), "sub_id")
-        fresh.select("sub_id", "_lo", "_hi").write.mode("append").parquet(state_path)
-        subs = subscriptions_from_state(spark, state_path)
-        revenue.mrr_by_month(subs, as_of).write.mode("overwrite").parquet(mrr_path)
-
-    stream = raw_stream(spark, incoming, "raw_subscriptions", max_files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    def add(batch: DataFrame, epoch: int) -> None:
+        changed = batch.select("sign", F.from_json("record", spark_record).alias("r")).select("sign", "r.*")
+        price = monthly_twelfths("amount", "plan_type")
+        fresh = changed.where("start_date IS NOT NULL").select(
+            month_start("start_date").alias("lo"),
+            month_start("end_date").alias("hi"),
+            F.col("sign").cast("bigint").alias("n"),
+            (price * F.col("sign").cast("decimal(1,0)")).alias("c12"),
+            F.when(F.col("amount").isNotNull(), F.col("sign")).cast("bigint").alias("priced"),
+        )
+        both = read_version(spark, totals_path, PRICED_MONTHS, before=epoch).unionByName(fresh)
+        sums = [F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("n", "c12", "priced")]
+        write_version(both.groupBy("lo", "hi").agg(*sums).where("n <> 0"), totals_path, epoch)
+
+    writer = effects.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add)
     return _run(writer, available_now)
 
 
-def subscriptions_from_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """S rebuilt from the streaming state: consistent keys only."""
-    record = "struct<customer_id:string,plan_type:string,start_date:date,end_date:date,amount:decimal(12,2)>"
-    seen = read_or_empty(spark, state_path, f"sub_id string, _lo {record}, _hi {record}")
-    state = seen.groupBy("sub_id").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    return state.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select("sub_id", "_lo.*")
+def read_mrr(spark: SparkSession, totals_path: str, as_of=None) -> DataFrame:
+    """MRR by month from the stream's sums, as ``mrr_by_month`` gives it for all records that have arrived."""
+    months = read_version(spark, totals_path, PRICED_MONTHS).withColumn("hi", F.coalesce("hi", month_start(date_lit(as_of)))).where("lo <= hi")
+    starts = months.select(F.col("lo").alias("m"), F.col("n").alias("d_n"), F.col("c12").alias("d_c12"), F.col("priced").alias("d_c12_n"))
+    ends = months.select(F.add_months("hi", 1).alias("m"), (-F.col("n")).alias("d_n"), (-F.col("c12")).alias("d_c12"), (-F.col("priced")).alias("d_c12_n"))
+    totals = totals_from_changes(starts.unionByName(ends), [], ["c12"])
+    return totals.select("month_start", F.when(F.col("c12_n") > 0, from_twelfths("c12")).alias("mrr"))
+
+
+def write_version(rows: DataFrame, path: str, epoch: int) -> None:
+    """Write a small result as the version of a micro-batch; earlier versions stay for those who read them."""
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+
+def read_version(spark: SparkSession, path: str, schema_ddl: str, before: int | None = None) -> DataFrame:
+    """The latest complete version of a small result, or the latest before a micro-batch; empty if there is none."""
+    epochs = [int(folder.rsplit("=", 1)[1]) for folder in list_folders(spark, path) if "epoch=" in folder and has_file(spark, f"{folder}/_SUCCESS")]
+    usable = [e for e in epochs if before is None or e < before]
+    if not usable:
+        return spark.createDataFrame([], schema_ddl)
+    return spark.read.schema(schema_ddl).parquet(f"{path}/epoch={max(usable)}")
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

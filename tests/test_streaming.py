@@ -53,7 +53,7 @@ def test_success_counts_stream(spark, tmp_path, raw):
         .groupBy(F.trunc("tx_date", "month").alias("month_start"))
         .count()
     )
-    assert _rows(spark.read.parquet(table)) == _rows(expected)
+    assert _rows(streams.read_success_counts(spark, table)) == _rows(expected)
 
 
 def test_issue_stream_withdraws_and_matches_batch(spark, tmp_path, raw):
@@ -69,14 +69,20 @@ def test_issue_stream_withdraws_and_matches_batch(spark, tmp_path, raw):
 
 
 def test_subscription_mrr_stream_withdraws_conflicting_keys(spark, tmp_path, raw):
-    incoming, state, mrr, ckpt = (str(tmp_path / d) for d in ("in", "s", "m", "ckpt"))
-    _waves(
-        spark, raw.subscriptions, incoming,
-        lambda: streams.subscription_mrr_stream(spark, incoming, state, mrr, ckpt, "2026-06-30", 1),
-    )
+    incoming, totals, ckpt = (str(tmp_path / d) for d in ("in", "m", "ckpt"))
+    _waves(spark, raw.subscriptions, incoming, lambda: streams.subscription_mrr_stream(spark, incoming, totals, ckpt, 1))
     s = cleaning.clean_subscriptions(raw.subscriptions)
-    assert _rows(streams.subscriptions_from_state(spark, state)) == _rows(s)
-    assert _rows(spark.read.parquet(mrr)) == _rows(revenue.mrr_by_month(s, "2026-06-30"))
+    for day in ("2026-06-30", "2022-01-15"):
+        assert _rows(streams.read_mrr(spark, totals, day)) == _rows(revenue.mrr_by_month(s, day))
+
+
+def test_a_repeated_batch_starts_from_the_version_before_it(spark, tmp_path):
+    path = str(tmp_path / "v")
+    for epoch, value in ((0, 1), (1, 2), (1, 3)):
+        streams.write_version(spark.createDataFrame([(value,)], "v int"), path, epoch)
+    (tmp_path / "v" / "epoch=2").mkdir()  # a version that was never finished
+    assert [r.v for r in streams.read_version(spark, path, "v int").collect()] == [3]
+    assert [r.v for r in streams.read_version(spark, path, "v int", before=1).collect()] == [1]
 
 
 def test_monthly_successes_helper_counts_per_month(spark, raw):
