@@ -1,14 +1,16 @@
 """Warehouse jobs: validated refresh, lenient refresh with quarantine, rebuild, the mart
-view, clustered table layouts and the issue-log history.
+view, retention of old runs, clustered table layouts and the issue-log history.
 
-Every refresh writes its tables into a folder of its own and points the catalog's tables at it
-only when all writes have succeeded. A run that stops midway changes nothing, runs that overlap
-don't touch each other's files, and readers never see a half-loaded warehouse.
+Every refresh is a run with a folder and a key of its own. Each warehouse table keeps its runs as
+partitions, and the names that readers use are views of the current run: the latest one entered in
+``published_runs``. That entry is a single change of the catalog, made when everything is
+written, so all tables and the mart view become current together. A run that stops midway changes
+nothing, runs that overlap don't touch each other's files, and no query sees two runs at once.
 """
 
 from __future__ import annotations
 
-import threading
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.periods import date_value, timestamp_lit, timestamp_value
 from ledgerline.operators import checks, cleaning, lifetime, mart, quality, revenue, violations
-from ledgerline.plans.storage import default_warehouse_root
+from ledgerline.plans.storage import default_warehouse_root, delete_folder, list_folders
 from ledgerline.schemas import CUSTOMERS, ISSUES, QUARANTINE, SUBSCRIPTIONS, TRANSACTIONS
 from ledgerline.sources.raw import RawTables
 
@@ -32,8 +34,10 @@ TABLES = {
 QUARANTINE_TABLE = "quarantine"
 MART_VIEW = "dm_sales_performance"
 
-#: Held while one run of this process switches all tables, so that they change together.
-_SWITCH = threading.Lock()
+PUBLISHED = "published_runs"
+
+#: Run folders that this process has made. Clean-ups delete no others.
+_OWN_FOLDERS: set[str] = set()
 
 
 class WarehouseValidationError(ValueError):
@@ -66,9 +70,16 @@ class Layout:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def run_folder(self) -> str:
-        """A new folder for the tables that one run writes."""
-        return f"{self.root}/runs/{uuid.uuid4().hex}"
+    def runs(self, name: str) -> str:
+        """The catalog table that holds all runs of a warehouse table."""
+        return self.table(f"{name}_runs")
+
+    def run_folder(self, run_ts=None) -> str:
+        """A new folder for the tables that one run writes. Its name is the run's key: keys sort by run_ts, then by start."""
+        started = timestamp_value(None)
+        folder = f"{self.root}/runs/{run_key(run_ts)}-{run_key(started)}-{uuid.uuid4().hex[:8]}"
+        _OWN_FOLDERS.add(folder)
+        return folder
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -81,24 +92,112 @@ def write_table(spark: SparkSession, folder: str, name: str, df: DataFrame, sche
     return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
-def switch_tables(spark: SparkSession, layout: Layout, folder: str, tables: dict[str, T.StructType], as_of=None, drop: bool = False) -> DataFrame:
-    """Point the tables at a run's folder and publish the mart view; the run has written everything.
+def _register(spark: SparkSession, layout: Layout, name: str, columns: T.StructType, key: str, folder: str) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {layout.runs(name)} ({_ddl(columns)}, `run_key` string) "
+        f"USING parquet PARTITIONED BY (run_key) LOCATION '{layout.location(name)}'"
+    )
+    spark.sql(f"ALTER TABLE {layout.runs(name)} ADD PARTITION (run_key = '{key}') LOCATION '{folder}/{name}'")
+
+
+def publish_run(spark: SparkSession, layout: Layout, folder: str, run_ts, tables: dict[str, T.StructType], as_of=None, drop: bool = False) -> DataFrame:
+    """Make a fully written run the current one and return the mart view.
+
+    Only one step, a new partition of ``published_runs``, changes what readers see. A run is current
+    while no run with a later run_ts, or a later start at the same run_ts, has been published. With
+    ``drop``, views are defined anew and earlier runs leave the catalog once the new one is current.
+    """
+    key = folder.rsplit("/", 1)[1]
+    published = layout.table(PUBLISHED)
+    entry = spark.range(1).select(timestamp_lit(run_ts).alias("run_ts"), F.lit(folder).alias("folder"), F.lit(",".join(tables)).alias("tables"))
+    entry.coalesce(1).write.parquet(f"{folder}/{PUBLISHED}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {published} (run_ts timestamp, folder string, tables string, run_key string) "
+        f"USING parquet PARTITIONED BY (run_key) LOCATION '{layout.location(PUBLISHED)}'"
+    )
+    how = "CREATE OR REPLACE VIEW" if drop else "CREATE VIEW IF NOT EXISTS"
+    for name, schema in tables.items():
+        _register(spark, layout, name, schema, key, folder)
+        columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+        spark.sql(
+            f"{how} {layout.table(name)} AS SELECT {columns} FROM {layout.runs(name)} "
+            f"WHERE run_key = (SELECT max(run_key) FROM {published})"
+        )
+    view = publish_mart_view(spark, layout, as_of)
+    spark.sql(f"ALTER TABLE {published} ADD PARTITION (run_key = '{key}') LOCATION '{folder}/{PUBLISHED}'")
+    if drop:
+        for run in published_runs(spark, layout).where(F.col("run_key") < key).collect():
+            _forget(spark, layout, run)
+    return view
+
+
+def published_runs(spark: SparkSession, layout: Layout) -> DataFrame:
+    """(run_key, run_ts, folder, tables): complete runs, one row each."""
+    return spark.table(layout.table(PUBLISHED)).select("run_key", "run_ts", "folder", "tables")
+
+
+def current_run(spark: SparkSession, layout: Layout) -> str:
+    return published_runs(spark, layout).agg(F.max("run_key")).first()[0]
+
+
+def read_run(spark: SparkSession, layout: Layout, key: str) -> dict[str, DataFrame]:
+    """The tables of one run, for readers that need the same run in several queries."""
+    names = published_runs(spark, layout).where(F.col("run_key") == key).first()["tables"].split(",")
+    return {n: spark.table(layout.runs(n)).where(F.col("run_key") == key).drop("run_key") for n in names}
 
-    No file is changed: readers that have begun go on with the folder they know, and runs that
-    overlap can't touch each other's files. The last one to switch wins. Folders of earlier runs
-    stay under ``runs/`` until the warehouse's retention job removes them.
+
+def _forget(spark: SparkSession, layout: Layout, run) -> None:
+    """Take a run out of the catalog: first its entry, so that no reader finds it half removed."""
+    for table in [layout.table(PUBLISHED), *[layout.runs(n) for n in run["tables"].split(",")]]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (run_key = '{run['run_key']}')")
+
+
+def clean_up_runs(spark: SparkSession, layout: Layout, grace: dt.timedelta = dt.timedelta(days=1), now=None) -> list[str]:
+    """Remove runs that were replaced at least ``grace`` ago, and what stopped runs have left behind.
+
+    A run is replaced at the run_ts of the next complete run; the current run always stays. A run that
+    isn't complete counts as stopped once a run with a later key is, since it can't become current any more.
+    Expired runs leave the catalog. Folders are deleted only if this process made them; the
+    others are returned, for whoever manages the storage. A repeated clean-up changes nothing.
     """
-    with _SWITCH:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
-        if drop:
-            spark.sql(f"DROP VIEW IF EXISTS {layout.table(MART_VIEW)}")
-        for name, schema in tables.items():
-            if drop:
-                spark.sql(f"DROP TABLE IF EXISTS {layout.table(name)}")
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.table(name)} ({_ddl(schema)}) USING parquet LOCATION '{folder}/{name}'")
-            spark.sql(f"ALTER TABLE {layout.table(name)} SET LOCATION '{folder}/{name}'")
-            spark.catalog.refreshTable(layout.table(name))
-        return publish_mart_view(spark, layout, as_of)
+    now = timestamp_value(now)
+    runs = sorted(published_runs(spark, layout).withColumn("at", F.unix_micros("run_ts")).collect(), key=lambda r: r["run_key"])
+    limit = (now - grace - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    expired = [run for run, following in zip(runs, runs[1:]) if following["at"] <= limit]
+    for run in expired:
+        _forget(spark, layout, run)
+    complete = {run["folder"] for run in runs}
+    stopped = [f for f in list_folders(spark, f"{layout.root}/runs") if f not in complete and f.rsplit("/", 1)[1] < runs[-1]["run_key"]] if runs else []
+    foreign = []
+    for folder in [run["folder"] for run in expired] + stopped:
+        if folder in _OWN_FOLDERS:
+            delete_folder(spark, folder)
+            _OWN_FOLDERS.discard(folder)
+        else:
+            foreign.append(folder)
+    return foreign
+
+
+def run_row_counts(spark: SparkSession, layout: Layout) -> DataFrame:
+    """(run_ts, table_name, row_count, is_current) of every run that is still readable."""
+    runs = published_runs(spark, layout)
+    entries = runs.select("run_key", "run_ts", F.explode(F.split("tables", ",")).alias("table_name"), (F.col("run_key") == current_run(spark, layout)).alias("is_current"))
+    names = [r[0] for r in entries.select("table_name").distinct().collect()]
+    counted = [spark.table(layout.runs(n)).groupBy("run_key").agg(F.count("*").alias("n")).withColumn("table_name", F.lit(n)) for n in names]
+    counts = entries.join(reduce(DataFrame.unionByName, counted), ["run_key", "table_name"], "left")
+    return counts.select("run_ts", "table_name", F.coalesce("n", F.lit(0)).alias("row_count"), "is_current")
+
+
+def replace_table(spark: SparkSession, layout: Layout, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a table that stands alone: write its rows to a new folder, then point the catalog there."""
+    folder = layout.run_folder()
+    write_table(spark, folder, name, rows, rows.schema)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {layout.table(name)} ({_ddl(rows.schema)}) USING parquet LOCATION '{folder}/{name}'")
+    spark.sql(f"ALTER TABLE {layout.table(name)} SET LOCATION '{folder}/{name}'")
+    spark.catalog.refreshTable(layout.table(name))
+    return spark.table(layout.table(name))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -187,9 +286,9 @@ def refresh_warehouse(spark: SparkSession, raw: RawTables, layout: Layout, as_of
     as_of, run_ts = date_value(as_of), timestamp_value(run_ts)
     transactions = cleaning.dedup_transactions(raw.transactions)
     validate(raw, transactions)
-    folder = layout.run_folder()
+    folder = layout.run_folder(run_ts)
     written = _load(spark, folder, raw, transactions, run_ts)
-    switch_tables(spark, layout, folder, TABLES)
+    publish_run(spark, layout, folder, run_ts, TABLES)
     return _result(written, as_of)
 
 
@@ -204,9 +303,9 @@ def rebuild_warehouse(
     as_of, run_ts = date_value(as_of), timestamp_value(run_ts)
     transactions = cleaning.dedup_transactions(raw.transactions, ordering)
     validate(raw, transactions)
-    folder = layout.run_folder()
+    folder = layout.run_folder(run_ts)
     written = _load(spark, folder, raw, transactions, run_ts)
-    switch_tables(spark, layout, folder, TABLES, drop=True)
+    publish_run(spark, layout, folder, run_ts, TABLES, drop=True)
     return _result(written, as_of)
 
 
@@ -217,18 +316,18 @@ def refresh_with_quarantine(spark: SparkSession, raw: RawTables, layout: Layout,
     the lenient load, with the reason) and publishes the mart view.
     """
     as_of, run_ts = date_value(as_of), timestamp_value(run_ts)
-    folder = layout.run_folder()
+    folder = layout.run_folder(run_ts)
     written = _load(spark, folder, raw, cleaning.dedup_transactions(raw.transactions), run_ts)
     written[QUARANTINE_TABLE] = write_table(spark, folder, QUARANTINE_TABLE, violations.quarantine_rows(raw), QUARANTINE)
-    switch_tables(spark, layout, folder, {**TABLES, QUARANTINE_TABLE: QUARANTINE})
+    publish_run(spark, layout, folder, run_ts, {**TABLES, QUARANTINE_TABLE: QUARANTINE})
     return _result(written, as_of)
 
 
 def qa_from_tables(spark: SparkSession, layout: Layout, as_of=None) -> DataFrame:
     """The six checks and the verdict, computed from the written tables and view."""
     as_of = date_value(as_of)
-    c, s, t = _written(spark, layout)
-    issues = spark.table(layout.table("dq_issues"))
+    tables = read_run(spark, layout, current_run(spark, layout))
+    c, s, t, issues = (tables[n] for n in TABLES)
     mart_df = mart.sales_performance_mart(c, s, t, as_of)
     return checks.qa_report(
         [
@@ -257,25 +356,45 @@ def write_clustered_table(
     partition, so joins between tables bucketed alike on the key need no shuffle;
     ``sort_by`` orders rows within each bucket, so range filters skip row groups;
     ``partition_by`` splits the table into folders, so filters on it prune whole
-    partitions. The layout changes no value.
+    partitions. The layout changes no value. Rows go to a new folder, and the table takes its
+    name only when all are written, so a stopped run leaves the old table as it was.
     """
+    spark = df.sparkSession
     if bucket_by:
         df = df.repartition(buckets, bucket_by)  # one task, and so one sorted file, for each bucket
-    writer = df.write.mode("overwrite").format("parquet").option("path", layout.location(name))
+    folder = layout.run_folder()
+    writer = df.write.format("parquet").option("path", f"{folder}/{name}")
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by)
         if sort_by:
             writer = writer.sortBy(*sort_by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(layout.table(name))
+    fresh = layout.table(f"{name}_{uuid.uuid4().hex[:8]}")
+    writer.saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {layout.table(name)}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {layout.table(name)}")
+
+
+#: Size of the raw export behind one bucket. Cleaned payments take about as much room as delivered ones.
+BUCKET_BYTES = 256 << 20
+
+
+def bucket_count(largest: DataFrame) -> int:
+    """Buckets that keep each file of the largest table near ``BUCKET_BYTES``.
+
+    A power of two: tables written with different counts still join without a shuffle, as Spark
+    can read several buckets as one.
+    """
+    size = int(largest._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return 1 << max(0, (size - 1) // BUCKET_BYTES).bit_length()
 
 
 def write_clustered(
     spark: SparkSession,
     raw: RawTables,
     layout: Layout,
-    buckets: int,
+    buckets: int | None = None,
     run_ts=None,
 ) -> DataFrame:
     """Store the warehouse tables laid out for their joins and filters.
@@ -284,8 +403,10 @@ def write_clustered(
     buckets, so joining them needs no shuffle; payments are sorted by tx_date
     within each bucket; customers are bucketed by customer_id; the issue log is
     partitioned by issue_type, so reading one rule's issues prunes the others.
+    The number of buckets follows the size of the payments export unless given.
     Returns the row counts read back.
     """
+    buckets = buckets or bucket_count(raw.transactions)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layout.schema}`")
     write_clustered_table(
         cleaning.clean_customers(raw.customers), layout, "customers", "customer_id", buckets, ("customer_id",)

@@ -133,6 +133,53 @@ def test_refresh_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch)
     assert {n: _table_rows(spark, layout, n) for n in warehouse.TABLES} == before
 
 
+def small_raw(spark, n):
+    return raw_from_rows(spark, CUSTOMERS[:n], SUBSCRIPTIONS[:n], TRANSACTIONS[:n])
+
+
+def test_a_run_that_stops_while_publishing_leaves_one_complete_run(spark, tmp_path, monkeypatch):
+    layout = _layout(spark, tmp_path)
+    first, second = (dt.datetime(2026, 6, day, tzinfo=dt.timezone.utc) for day in (1, 2))
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, DATE_A, first)
+    names = [*warehouse.TABLES, warehouse.QUARANTINE_TABLE, warehouse.MART_VIEW]
+    before = {n: _table_rows(spark, layout, n) for n in names}
+    register = warehouse._register
+
+    def stop_at_the_third(spark, layout, name, *rest):
+        if name == "transactions_clean":
+            raise RuntimeError("stopped")
+        register(spark, layout, name, *rest)
+
+    monkeypatch.setattr(warehouse, "_register", stop_at_the_third)
+    with pytest.raises(RuntimeError):
+        warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, DATE_A, second)
+    monkeypatch.undo()
+    assert {n: _table_rows(spark, layout, n) for n in names} == before
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, DATE_A, second)
+    assert spark.table(layout.table("customers")).count() == 2 == spark.table(layout.table(warehouse.MART_VIEW)).count()
+    assert len(os.listdir(f"{layout.root}/runs")) == 3
+    assert warehouse.clean_up_runs(spark, layout, dt.timedelta(days=9), second) == []
+    assert len(os.listdir(f"{layout.root}/runs")) == 2  # what the stopped run had written is gone
+
+
+def test_clean_up_spares_readers_and_folders_of_others(spark, tmp_path):
+    layout = _layout(spark, tmp_path)
+    days = [dt.datetime(2026, 6, day, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, DATE_A, days[0])
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, DATE_A, days[1])
+    halfway = warehouse.read_run(spark, layout, warehouse.current_run(spark, layout))
+    assert halfway["customers"].count() == 2
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, DATE_A, days[2])
+    foreign = f"{layout.root}/runs/{warehouse.run_key(days[0])}-other"
+    os.makedirs(foreign)
+    for _ in range(2):
+        assert warehouse.clean_up_runs(spark, layout, dt.timedelta(days=1), days[2]) == [foreign]
+        left = {(r.run_ts.day, r.is_current) for r in warehouse.run_row_counts(spark, layout).collect()}
+        assert left == {(2, False), (3, True)}
+    assert os.path.isdir(foreign) and halfway["subscriptions"].count() == 2
+    assert spark.table(layout.table("customers")).count() == 1
+
+
 def test_clusters_are_one_file_each_in_date_order(spark, tmp_path):
     days = [("P-%d" % i, "s%d" % (i % 9), "2024-%02d-%02d" % (i * 7 % 12 + 1, i * 5 % 28 + 1), "Success") for i in range(200)]
     raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, days)
@@ -144,7 +191,7 @@ def test_clusters_are_one_file_each_in_date_order(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = {}
-    for r in spark.read.parquet(layout.location("transactions_clean")).select("tx_date", "_metadata.file_path", "_metadata.row_index").collect():
+    for r in spark.table(layout.table("transactions_clean")).select("tx_date", "_metadata.file_path", "_metadata.row_index").collect():
         files.setdefault(r.file_path, []).append((r.row_index, r.tx_date))
     assert len(files) == 3
     assert all([d for _, d in sorted(rows)] == sorted(d for _, d in rows) for rows in files.values())
