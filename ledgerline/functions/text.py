@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # whole text; a plain $ would also accept a trailing newline.
 ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# Exact layout of a point in time: an ISO date, one space and hh:mm:ss on a 24-hour clock.
+ISO_TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
 # Plain decimal text: optional sign, ASCII digits, at most one decimal point and at
 # least one digit. Exponents, separators, currency signs and NaN do not match.
 DECIMAL_SHAPE = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
@@ -32,6 +35,17 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(t.rlike(ISO_DATE_SHAPE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def parse_utc_timestamp(c: str | Column) -> Column:
+    """Trimmed text as an instant when it is exactly yyyy-MM-dd HH:mm:ss and a real time.
+
+    The text is UTC whatever the session's time zone, so the instant is built from whole seconds.
+    """
+    t = trim_spaces(c)
+    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    hours, minutes, seconds = (F.substring(t, at, 2).cast("int") for at in (12, 15, 18))
+    return F.when(t.rlike(ISO_TIMESTAMP_SHAPE), F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400 + hours * 3600 + minutes * 60 + seconds))
+
+
 def is_blank(c: str | Column) -> Column:
     """True for an empty or all-space text; NULL stays NULL."""
     return trim_spaces(c) == F.lit("")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import from_twelfths, monthly_twelfths
 from ledgerline.functions.periods import covering_totals, date_lit, month_series, month_start
+from ledgerline.functions.ranks import score_in_parts
 from ledgerline.operators.revenue import customer_islands, subscription_intervals
+from ledgerline.plans.storage import materialize
 
 TOP_PERCENTS = (1, 5, 10)
 
@@ -114,3 +116,34 @@ def net_revenue_retention_by_cohort(customers: DataFrame, subscriptions: DataFra
         from_twelfths(F.col("starting") - F.col("kept")).alias("churned_mrr"),
         F.when(starting != 0, F.col("mrr").cast("double") / starting).alias("net_retention"),
     )
+
+
+#: Scores of paying customers run from 1 to this.
+RFM_LEVELS = 5
+
+
+def customer_rfm_scores(customers: DataFrame, subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paying customers scored from 1 to 5 by how recently, how often and how much they paid.
+
+    Each score rates a customer against all paying customers, and equal values score alike. Payments are
+    summed per subscription before customers are looked up.
+    """
+    paid = (
+        payments.where("status = 'Success' AND tx_date IS NOT NULL")
+        .groupBy("sub_id")
+        .agg(F.max("tx_date").alias("last_payment"), F.count("*").alias("payments"))
+    )
+    value = F.coalesce("amount", F.lit(0)).cast("decimal(12,2)") * F.col("payments").cast("decimal(15,0)")
+    paying = materialize(
+        paid.join(subscriptions, "sub_id")
+        .groupBy("customer_id")
+        .agg(F.max("last_payment").alias("last_payment"), F.sum("payments").alias("payments"), F.sum(value).cast("decimal(28,2)").alias("spend"))
+        .join(customers.select("customer_id"), "customer_id"),
+        "paying_customers",
+    )
+    return paying.select(
+        "*",
+        score_in_parts(paying, "last_payment", RFM_LEVELS).alias("recency_score"),
+        score_in_parts(paying, "payments", RFM_LEVELS).alias("frequency_score"),
+        score_in_parts(paying, "spend", RFM_LEVELS).alias("spend_score"),
+    )

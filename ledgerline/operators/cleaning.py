@@ -45,20 +45,25 @@ def typed_customers(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def typed_subscriptions(raw_subscriptions: DataFrame) -> DataFrame:
-    """Raw subscriptions trimmed and typed, row for row.
+def subscription_columns() -> list[Column]:
+    """The columns of a subscription record, trimmed and typed.
 
     A blank end date means the subscription is still running, so it becomes NULL;
     every other malformed date or amount also becomes NULL.
     """
-    return raw_subscriptions.select(
+    return [
         trim_spaces("sub_id").alias("sub_id"),
         trim_spaces("customer_id").alias("customer_id"),
         trim_spaces("plan_type").alias("plan_type"),
         parse_iso_date("start_date").alias("start_date"),
         parse_iso_date("end_date").alias("end_date"),
         parse_amount("amount").alias("amount"),
-    )
+    ]
+
+
+def typed_subscriptions(raw_subscriptions: DataFrame) -> DataFrame:
+    """Raw subscriptions trimmed and typed, row for row."""
+    return raw_subscriptions.select(*subscription_columns())
 
 
 def key_consistency(typed: DataFrame, key: str) -> DataFrame:
@@ -78,7 +83,8 @@ def key_consistency(typed: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _keep_consistent(typed: DataFrame, key: str) -> DataFrame:
+def keep_consistent(typed: DataFrame, key: str) -> DataFrame:
+    """One row per non-NULL key whose rows are all identical; other keys are left out."""
     rest = [c for c in typed.columns if c != key]
     return (
         key_consistency(typed, key)
@@ -89,12 +95,12 @@ def _keep_consistent(typed: DataFrame, key: str) -> DataFrame:
 
 def clean_customers(raw_customers: DataFrame) -> DataFrame:
     """C: one row per customer_id, with consistent records only."""
-    return _keep_consistent(typed_customers(raw_customers), "customer_id")
+    return keep_consistent(typed_customers(raw_customers), "customer_id")
 
 
 def clean_subscriptions(raw_subscriptions: DataFrame) -> DataFrame:
     """S: one row per sub_id, with consistent records only."""
-    return _keep_consistent(typed_subscriptions(raw_subscriptions), "sub_id")
+    return keep_consistent(typed_subscriptions(raw_subscriptions), "sub_id")
 
 
 def keyed_transactions(raw_transactions: DataFrame) -> DataFrame:

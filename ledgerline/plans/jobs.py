@@ -11,6 +11,7 @@ day it runs. Pass other values to report on another day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +19,25 @@ from ledgerline.operators import (
     accounts,
     analytics,
     arrival,
+    charges,
     checks,
     cleaning,
+    history,
     lifetime,
     mart,
+    overlaps,
     payments,
+    profile,
     quality,
+    receivables,
+    repairs,
     revenue,
     violations,
 )
 from ledgerline.plans import warehouse
-from ledgerline.plans.storage import materialize
-from ledgerline.sources.raw import RawTables, load_raw, raw_row_counts
+from ledgerline.plans.storage import materialize, new_run_dir
+from ledgerline.schemas import RAW_SCHEMAS
+from ledgerline.sources.raw import RawTables, load_export, load_raw, raw_row_counts
 
 # Reporting date of the CRM exports: the day they were cut.
 EXPORT_AS_OF = dt.date(2026, 6, 30)
@@ -358,6 +366,60 @@ def qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.qa_report(Warehouse.load(spark, source_dir).materialized().standard_checks())
 
 
+# Versions, charges and accounts -----------------------------------------------------
+
+
+def subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every subscription; change records that can't be placed go to a quarantine table."""
+    changes = load_export(spark, source_dir, "raw_subscription_changes")
+    layout = _layout(spark, "dwh_history")
+    warehouse.replace_table(spark, layout, "unusable_subscription_changes", history.unusable_changes(changes))
+    return history.subscription_history(changes)
+
+
+def price_change_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.price_change_outcomes(load_export(spark, source_dir, "raw_subscription_changes"), EXPORT_AS_OF)
+
+
+def customer_cash_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return charges.customer_cash_by_month(w.subscriptions, w.transactions, load_export(spark, source_dir, "raw_charges"))
+
+
+def billing_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    changes, charged = (load_export(spark, source_dir, name) for name in ("raw_subscription_changes", "raw_charges"))
+    return charges.billing_price_audit(Warehouse.load(spark, source_dir).transactions, changes, charged)
+
+
+def payment_charge_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return charges.payment_charge_reconciliation(w.raw.transactions, w.transactions, load_export(spark, source_dir, "raw_charges"))
+
+
+def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return receivables.receivables_aging(w.subscriptions, w.payments, EXPORT_AS_OF)
+
+
+def subscription_overlap_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overlaps.subscription_overlap_conflicts(Warehouse.load(spark, source_dir).subscriptions)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return accounts.customer_rfm_scores(w.customers, w.subscriptions, w.payments)
+
+
+def orphan_reference_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.load(spark, source_dir)
+    return repairs.orphan_reference_repairs(w.customers, w.subscriptions, w.transactions, w.raw.customers, w.raw.subscriptions)
+
+
+def raw_export_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every column of all five exports, as delivered."""
+    return profile.profile_tables({name: load_export(spark, source_dir, name) for name in RAW_SCHEMAS})
+
+
 # Analytics ------------------------------------------------------------------------
 
 
@@ -439,10 +501,24 @@ def publish_mart_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_clustered_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.write_clustered(
-        spark, load_raw(spark, source_dir), _layout(spark, "dwh_clustered"), buckets=16, run_ts=EXPORT_RUN_TS
+        spark, load_raw(spark, source_dir), _layout(spark, "dwh_clustered"), run_ts=EXPORT_RUN_TS
     )
 
 
+#: Nightly refreshes before the exports' cut-off, the last of them at the cut-off itself.
+NIGHTLY_RUNS = tuple(EXPORT_RUN_TS - dt.timedelta(days=days) for days in (2, 1, 0))
+
+
+def warehouse_run_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three nightly refreshes into a warehouse of their own, then a clean-up: the runs that stay readable."""
+    layout = warehouse.Layout(f"dwh_nightly_{uuid.uuid4().hex[:8]}", new_run_dir(spark, "nightly_warehouse"))
+    raw = load_raw(spark, source_dir)
+    for run_ts in NIGHTLY_RUNS:
+        warehouse.refresh_with_quarantine(spark, raw, layout, run_ts.date(), run_ts)
+    warehouse.clean_up_runs(spark, layout, grace=dt.timedelta(days=1), now=NIGHTLY_RUNS[-1])
+    return warehouse.run_row_counts(spark, layout)
+
+
 HISTORY_RUNS = (
     dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc),
     dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc),

@@ -20,10 +20,17 @@ RAW_SUBSCRIPTIONS = _strings(
 )
 RAW_TRANSACTIONS = _strings("tx_id", "sub_id", "tx_date", "status")
 
+RAW_SUBSCRIPTION_CHANGES = _strings(
+    "sub_id", "customer_id", "plan_type", "start_date", "end_date", "amount", "currency", "changed_at"
+)
+RAW_CHARGES = _strings("tx_id", "charged_amount", "currency")
+
 RAW_SCHEMAS = {
     "raw_customers": RAW_CUSTOMERS,
     "raw_subscriptions": RAW_SUBSCRIPTIONS,
     "raw_transactions": RAW_TRANSACTIONS,
+    "raw_subscription_changes": RAW_SUBSCRIPTION_CHANGES,
+    "raw_charges": RAW_CHARGES,
 }
 
 AMOUNT = T.DecimalType(12, 2)

@@ -1,4 +1,4 @@
-"""Reading the three raw CRM exports with their declared all-text schemas."""
+"""Reading the raw CRM and payment-provider exports with their declared all-text schemas."""
 
 from __future__ import annotations
 
@@ -67,6 +67,11 @@ def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).schema(declared).load(path)
 
 
+def load_export(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One export of an export folder by its table name, read lazily."""
+    return read_raw_table(spark, raw_table_path(source_dir, name), name, fmt)
+
+
 def load_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawTables:
     """The three exports of one export folder, read lazily."""
     return RawTables(
