@@ -5,49 +5,41 @@ turns are rendered as the assistant's and trained on, those of all others as tur
 System turns stay as they are and belong to no participant.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Turns in one example. Longer conversations go on in the next part, so no example is unbounded.
-PART_TURNS = 64
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
-def _examples(messages: Column) -> Column:
-    """Join messages (header, body, trained) in order, and note where the trained bodies lie in the text."""
-    start = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
+def _without_markers(text: Column) -> Column:
+    return F.regexp_replace(text, r"<\|im_(start|end)\|>", "<im_$1>")
 
-    def add(done: Column, one: Column) -> Column:
-        begin = F.length(done["text"]) + F.length(one["header"])
-        span = F.array(F.struct(begin.alias("start"), (begin + F.length(one["body"])).alias("end")))
-        return F.struct(
-            F.concat(done["text"], one["header"], one["body"]).alias("text"),
-            F.when(one["trained"], F.concat(done["mask"], span)).otherwise(done["mask"]).alias("mask"),
-        )
 
-    return F.aggregate(messages, start, add)
-
-
-def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """(conv_id, perspective, part, n_turns, text, mask) for turns (conv_id, turn, role, text).
+def rotate_perspectives(turns: DataFrame) -> DataFrame:
+    """(conv_id, perspective, n_turns, text, mask) for turns (conv_id, turn, role, text).
 
     `role` names the speaker. `mask` lists the character spans to train on: the speaker's words with
     the end mark. Turns come in order of `turn`, ties by role and text; a row that repeats counts
     once. A null text is an empty message, a null role a user without a name, which has no perspective. A null
     turn comes before all others. A conversation without participants gives one example with a null perspective
-    and nothing to train on. Markers inside a text are broken up, so that no message can open another.
+    and nothing to train on. Markers inside a text or a name are broken up, and a name stays on its line, so that
+    no message can open another.
     """
-    body = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "<im_$1>")
-    turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", body.alias("body")).distinct()
-    turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
+    turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", _without_markers(F.coalesce("text", F.lit(""))).alias("body")).distinct()
     speakers = turns.where("role <> 'system'").select(F.col("conv_id").alias("_conv"), F.col("role").alias("perspective")).distinct()
     seen = turns.join(speakers, turns["conv_id"].eqNullSafe(F.col("_conv")), "left").drop("_conv")
     own = F.coalesce(F.col("role") == F.col("perspective"), F.lit(False))
-    header = F.when(own, "assistant").when(F.col("role") == "system", "system").otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), "role"), F.lit(""))))
-    message = F.struct("turn", "role", F.concat(F.lit(OPEN), header, F.lit("\n")).alias("header"), F.concat("body", F.lit(CLOSE)).alias("body"), own.alias("trained"))
-    parts = seen.groupBy("conv_id", "perspective", "part").agg(F.array_sort(F.collect_list(message)).alias("messages"))
-    made = parts.withColumn("example", _examples(F.col("messages")))
-    return made.select("conv_id", "perspective", "part", F.size("messages").alias("n_turns"), "example.text", "example.mask")
+    name = F.concat(F.lit(" name="), F.regexp_replace(_without_markers(F.col("role")), r"\s+", " "))
+    header = F.when(own, "assistant").when(F.col("role") == "system", "system").otherwise(F.concat(F.lit("user"), F.coalesce(name, F.lit(""))))
+    told = seen.select("*", own.alias("own"), F.concat(F.lit(OPEN), header, F.lit("\n")).alias("header")).withColumn("message", F.concat("header", "body", F.lit(CLOSE)))
+    # Running lengths tell where each message lies in the text, however long the conversation is.
+    so_far = Window.partitionBy("conv_id", "perspective").orderBy("turn", "role", "body").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = told.withColumn("end", F.sum(F.length("message")).over(so_far).cast("int"))
+    start = (F.col("end") - F.length("message") + F.length("header")).alias("start")
+    examples = placed.groupBy("conv_id", "perspective").agg(
+        F.array_sort(F.collect_list(F.struct("end", "message"))).alias("messages"), F.array_sort(F.collect_list(F.when(F.col("own"), F.struct(start, "end")))).alias("mask")
+    )
+    return examples.select("conv_id", "perspective", F.size("messages").alias("n_turns"), F.array_join("messages.message", "").alias("text"), "mask")
 
 
 def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
