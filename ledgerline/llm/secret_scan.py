@@ -26,11 +26,11 @@ ANNOUNCER = (
 #: A private key in PEM form, whole or cut off after its first lines.
 PEM = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:(?:\s{1,4}[A-Za-z-]{4,20}: [^\r\n]{1,200}){0,4}[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,30}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n\\]{16,}(?<![\r\n]))"
 #: The password in a web address: scheme://user:password@host.
-ADDRESS = r"""://[^\s/:@"'<>]{0,200}:([^\s/"'<>]{1,500})@"""
+ADDRESS = r"""://[^\s/:@"'<>]{0,200}:([^\s/"'<>]+)@"""
 #: A value of at least four characters after an announcing word and '=' or ':', in quotes or up to a space.
 ASSIGNED = (
     rf"""(?<![\w.-])[\w.-]{{0,80}}?{ANNOUNCER}[\w.-]{{0,40}}[\\"'\])]{{0,3}}\s{{0,3}}(?:=>|:=|==?|:)\s{{0,3}}(?:(?i:bearer|basic)\s)?(?![a-z+]{{0,20}}{ADDRESS.replace("([", "(?:[")})"""
-    r"""(?:\\?"([^"\r\n\\]{4,4096})\\?"|'([^'\r\n]{4,4096})'|([^\s"'<>&]{3,4096}(?:&(?!\w{1,40}=)[^\s"'<>&]{0,4096}){0,20}(?<![,.;:)\]}])))"""
+    r"""(?:\\?"([^"\r\n\\]{4,}+)\\?"|'([^'\r\n]{4,}+)'|([^\s"'<>&]{3,}(?:&(?!\w{1,40}=)[^\s"'<>&]*){0,20}(?<![,.;:)\]}])))"""
 )
 #: A run of at least 16 key characters that has a digit or an issuer's beginning, and isn't itself the name of a value.
 LONG = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|{ISSUED})(?![A-Za-z0-9+/_-]*{ANNOUNCER}[\w.-]{{0,40}}[\"']?\s{{0,3}}[=:])[A-Za-z0-9+/_-]{{16,}}"
@@ -185,14 +185,14 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, thresh
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
-    """Replace every secret in documents' texts by a mask; all documents and columns stay."""
+    """Replace every secret in documents' texts by a mask; all documents and columns stay, those without a doc_id too."""
     secrets = scan_secrets(documents).groupBy("doc_id").agg(F.collect_set("value").alias("_secrets")).withColumnRenamed("doc_id", "_doc")
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
     quoted = F.transform(longest_first, lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
     # Whole values only: a short password may also be a part of ordinary words.
     pattern = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), F.array_join(quoted, "|"), F.lit(")(?![A-Za-z0-9])"))
     clean = F.regexp_replace("text", pattern, F.lit(MASK))
-    joined = documents.join(secrets, documents["doc_id"] == F.col("_doc"), "left")
+    joined = documents.join(secrets, documents["doc_id"].eqNullSafe(F.col("_doc")), "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
 
 
