@@ -155,11 +155,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     A word goes if it lies in `window` consecutive words that also start in a document with a smaller
     doc_id. Texts are judged as given, not by what is left of others. Kept words are joined by single
     spaces. Null, empty and white texts have no words and become empty. Repeats inside one document
-    stay. doc_id must tell documents apart.
+    stay. doc_id must tell documents apart; rows without one are left out.
     """
     scratch = Scratch(documents.sparkSession, "repeated_passages")
     block = (window + 1) // 2
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     hits = scratch.save(_anchored(documents, buckets, block), "hits")

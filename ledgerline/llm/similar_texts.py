@@ -62,10 +62,10 @@ def similar_classes(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Two documents link when 100 * intersection >= percent * union of their shingle sets; component_id
     is the smallest doc_id that links reach, itself included. A document without words (null, empty or
-    white space) links with none. Rows that share a doc_id count as one node.
+    white space) links with none. Rows that share a doc_id count as one node; rows without one are left out.
     """
     scratch = Scratch(documents.sparkSession, "similar_texts")
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     first = scratch.save(_summaries(documents, width), "summaries")
     sets = first.where("token IS NULL")
     equal = ["n_shingles", "sum1", "sum2"]

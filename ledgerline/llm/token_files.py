@@ -111,7 +111,8 @@ def tokenizer(path: str) -> CorpusTokenizer:
 def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every whole text of documents (doc_id, text), append `end_id`, and write a token file.
 
-    Null and empty texts have only the end id. Documents with equal doc_id stay side by side.
+    Null and empty texts have only the end id. Documents with equal doc_id stay side by side; rows
+    without one are left out.
     """
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +144,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
         if held:
             yield block()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = documents.select("doc_id", "text").where("doc_id IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(path)
 
 

@@ -12,10 +12,15 @@ SHARD, QUERIES = 16_384, 4_096
 
 
 def usable(vectors: DataFrame, allow_zero: bool = True) -> DataFrame:
-    """(vec_id, embedding as doubles) of vectors that aren't null or empty and hold only finite numbers."""
+    """(vec_id, embedding as doubles) of vectors that aren't null or empty and hold only finite numbers.
+
+    Vectors must be as long as most are; others can't be compared with them and are left out.
+    """
     value = F.col("embedding").cast("array<double>")
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     kept = vectors.select("vec_id", value.alias("embedding")).where(F.col("embedding").isNotNull() & (F.size("embedding") > 0)).where(~odd)
+    lengths = kept.groupBy(F.size("embedding").alias("length")).count()
+    kept = kept.where(F.size("embedding") == lengths.select(F.max_by("length", F.struct("count", "length"))).scalar())
     return kept if allow_zero else kept.where(F.exists("embedding", lambda x: x != 0))
 
 

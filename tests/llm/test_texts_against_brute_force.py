@@ -10,6 +10,13 @@ from ledgerline.llm.similar_texts import similar_classes
 from ledgerline.plans.storage import Scratch
 from llm.texts import SCHEMA, documents
 
+
+def frame(spark, rows):
+    """The rows with two that have no id, and with columns that bear names of the operators' own."""
+    nameless = [(None, rows[3][1], None, None, None), (None, "one", None, None, None)]
+    return spark.createDataFrame(rows + nameless, SCHEMA).selectExpr("*", "1 AS token", "2 AS n_shingles", "'x' AS places", "3 AS id").repartition(5)
+
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -38,7 +45,7 @@ def test_similar_classes(spark, width, percent):
     sets = {r[0]: shingles(r[1], width) for r in rows}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = smallest_reachable(sets, links)
-    found = similar_classes(spark.createDataFrame(rows, SCHEMA).repartition(5), width, percent).collect()
+    found = similar_classes(frame(spark, rows), width, percent).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), expected[i]) for i, s in sets.items()}
     assert len(found) == len(rows) and len(links) > 10
 
@@ -59,7 +66,7 @@ def test_remove_repeats(spark):
     for i, own in words.items():
         gone = {q for p in range(len(own) - 12) if first[tuple(own[p : p + 13])] < i for q in range(p, p + 13)}
         expected[i] = (len(own), len(gone), " ".join(w for p, w in enumerate(own) if p not in gone))
-    found = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    found = remove_repeats(frame(spark, rows)).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
     assert sum(e[1] for e in expected.values()) > 300
 
