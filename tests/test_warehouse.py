@@ -11,7 +11,7 @@ import uuid
 import pytest
 from compare import normalized
 from conftest import data_dir
-from seed import CUSTOMERS, DATE_A, SUBSCRIPTIONS, TRANSACTIONS
+from scenario import AS_OF, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS, faulty_raw
 
 from ledgerline.operators import checks, cleaning, quality, violations
 from ledgerline.plans import incremental, warehouse
@@ -35,54 +35,54 @@ def _table_rows(spark, layout, name):
 
 
 def test_refresh_writes_tables_view_and_is_repeatable(spark, tmp_path):
-    raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    raw = faulty_raw(spark)
     layout = _layout(spark, tmp_path)
-    result = warehouse.refresh_warehouse(spark, raw, layout, DATE_A, RUN_TS)
+    result = warehouse.refresh_warehouse(spark, raw, layout, AS_OF, RUN_TS)
     counts = {r.table_name: r.row_count for r in result.row_counts.collect()}
-    assert counts == {"customers": 2, "subscriptions": 4, "transactions_clean": 6, "dq_issues": 4}
+    assert counts == {"customers": 3, "subscriptions": 6, "transactions_clean": 11, "dq_issues": 4}
     first = {n: _table_rows(spark, layout, n) for n in warehouse.TABLES}
-    assert result.mrr.count() == 13 and result.ltv.count() == 3
-    warehouse.refresh_warehouse(spark, raw, layout, DATE_A, RUN_TS)
+    assert result.mrr.count() == 15 and result.ltv.count() == 15
+    warehouse.refresh_warehouse(spark, raw, layout, AS_OF, RUN_TS)
     assert {n: _table_rows(spark, layout, n) for n in warehouse.TABLES} == first
-    view = warehouse.publish_mart_view(spark, layout, DATE_A)
-    assert _rows(view) == _rows(Warehouse(raw).mart(DATE_A))
+    view = warehouse.publish_mart_view(spark, layout, AS_OF)
+    assert _rows(view) == _rows(Warehouse(raw).mart(AS_OF))
     today_view = warehouse.publish_mart_view(spark, layout)
-    assert {r.sub_id: r.subscription_duration_days for r in today_view.collect()}["s2"] == (
-        dt.date.today() - dt.date(2024, 4, 30)
+    assert {r.sub_id: r.subscription_duration_days for r in today_view.collect()}["m2"] == (
+        dt.date.today() - dt.date(2024, 2, 10)
     ).days
 
 
 def test_refused_refresh_changes_nothing(spark, tmp_path):
-    good = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    good = faulty_raw(spark)
     layout = _layout(spark, tmp_path)
-    warehouse.refresh_warehouse(spark, good, layout, DATE_A, RUN_TS)
+    warehouse.refresh_warehouse(spark, good, layout, AS_OF, RUN_TS)
     before = {n: _table_rows(spark, layout, n) for n in warehouse.TABLES}
-    bad = raw_from_rows(spark, CUSTOMERS + [(" c1", "Other", "Austria", "2024-03-20")], SUBSCRIPTIONS, TRANSACTIONS)
+    bad = raw_from_rows(spark, CUSTOMERS + [(" k1", "Other", "Norway", "2024-03-20")], SUBSCRIPTIONS, TRANSACTIONS)
     with pytest.raises(warehouse.WarehouseValidationError):
-        warehouse.refresh_warehouse(spark, bad, layout, DATE_A, RUN_TS)
+        warehouse.refresh_warehouse(spark, bad, layout, AS_OF, RUN_TS)
     with pytest.raises(warehouse.WarehouseValidationError):
-        warehouse.rebuild_warehouse(spark, bad, layout, DATE_A, RUN_TS)
+        warehouse.rebuild_warehouse(spark, bad, layout, AS_OF, RUN_TS)
     assert {n: _table_rows(spark, layout, n) for n in warehouse.TABLES} == before
     assert spark.catalog.tableExists(f"{layout.schema}.{warehouse.MART_VIEW}")
 
 
 def test_refused_refresh_creates_nothing(spark, tmp_path):
-    bad = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS + [("s1", "c1", "Annual", "2024-04-10", None, "1")], [])
+    bad = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS + [("m1", "k1", "Annual", "2024-04-10", None, "1")], [])
     layout = _layout(spark, tmp_path)
     with pytest.raises(warehouse.WarehouseValidationError):
-        warehouse.refresh_warehouse(spark, bad, layout, DATE_A, RUN_TS)
+        warehouse.refresh_warehouse(spark, bad, layout, AS_OF, RUN_TS)
     assert not spark.catalog.databaseExists(layout.schema)
 
 
 def test_rebuild_uses_the_chosen_ordering(spark, tmp_path):
-    tx = [("P-10", "s1", "2024-04-10", "Success"), ("P-9", "s1", "2024-04-10", "Success")]
+    tx = [("P-10", "m1", "2024-01-10", "Success"), ("P-9", "m1", "2024-01-10", "Success")]
     raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, tx)
     layout = _layout(spark, tmp_path)
-    warehouse.rebuild_warehouse(spark, raw, layout, DATE_A, RUN_TS, ordering="lexical")
+    warehouse.rebuild_warehouse(spark, raw, layout, AS_OF, RUN_TS, ordering="lexical")
     assert [r.tx_id for r in spark.table(layout.table("transactions_clean")).collect()] == ["P-10"]
-    warehouse.rebuild_warehouse(spark, raw, layout, DATE_A, RUN_TS, ordering="numeric")
+    warehouse.rebuild_warehouse(spark, raw, layout, AS_OF, RUN_TS, ordering="numeric")
     assert [r.tx_id for r in spark.table(layout.table("transactions_clean")).collect()] == ["P-9"]
-    assert spark.table(layout.table("customers")).count() == 2
+    assert spark.table(layout.table("customers")).count() == 3
 
 
 def test_quarantine_refresh_on_dirty_exports(spark, tmp_path):
@@ -106,22 +106,22 @@ def test_quarantine_refresh_on_dirty_exports(spark, tmp_path):
 
 
 def test_overlapping_refreshes_both_succeed(spark, tmp_path):
-    raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    raw = faulty_raw(spark)
     layout = _layout(spark, tmp_path)
 
     def refresh(_):
-        result = warehouse.refresh_with_quarantine(spark, raw, layout, DATE_A, RUN_TS)
+        result = warehouse.refresh_with_quarantine(spark, raw, layout, AS_OF, RUN_TS)
         return {r.table_name: r.row_count for r in result.row_counts.collect()}
 
     with ThreadPoolExecutor(3) as pool:
         counts = list(pool.map(refresh, range(3)))
-    assert counts[0]["transactions_clean"] == 6 and counts[0] == counts[1] == counts[2]
-    assert _rows(warehouse.publish_mart_view(spark, layout, DATE_A)) == _rows(Warehouse(raw).mart(DATE_A))
+    assert counts[0]["transactions_clean"] == 11 and counts[0] == counts[1] == counts[2]
+    assert _rows(warehouse.publish_mart_view(spark, layout, AS_OF)) == _rows(Warehouse(raw).mart(AS_OF))
 
 
 def test_refresh_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch):
     layout = _layout(spark, tmp_path)
-    warehouse.refresh_warehouse(spark, raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS), layout, DATE_A, RUN_TS)
+    warehouse.refresh_warehouse(spark, faulty_raw(spark), layout, AS_OF, RUN_TS)
     before = {n: _table_rows(spark, layout, n) for n in warehouse.TABLES}
 
     def stop(*args):
@@ -129,7 +129,7 @@ def test_refresh_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch)
 
     monkeypatch.setattr(warehouse.quality, "dq_issue_log", stop)
     with pytest.raises(RuntimeError):
-        warehouse.refresh_warehouse(spark, raw_from_rows(spark, CUSTOMERS[:1], SUBSCRIPTIONS[:1], []), layout, DATE_A, RUN_TS)
+        warehouse.refresh_warehouse(spark, raw_from_rows(spark, CUSTOMERS[:1], SUBSCRIPTIONS[:1], []), layout, AS_OF, RUN_TS)
     assert {n: _table_rows(spark, layout, n) for n in warehouse.TABLES} == before
 
 
@@ -140,7 +140,7 @@ def small_raw(spark, n):
 def test_a_run_that_stops_while_publishing_leaves_one_complete_run(spark, tmp_path, monkeypatch):
     layout = _layout(spark, tmp_path)
     first, second = (dt.datetime(2026, 6, day, tzinfo=dt.timezone.utc) for day in (1, 2))
-    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, DATE_A, first)
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, AS_OF, first)
     names = [*warehouse.TABLES, warehouse.QUARANTINE_TABLE, warehouse.MART_VIEW]
     before = {n: _table_rows(spark, layout, n) for n in names}
     register = warehouse._register
@@ -152,10 +152,10 @@ def test_a_run_that_stops_while_publishing_leaves_one_complete_run(spark, tmp_pa
 
     monkeypatch.setattr(warehouse, "_register", stop_at_the_third)
     with pytest.raises(RuntimeError):
-        warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, DATE_A, second)
+        warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, AS_OF, second)
     monkeypatch.undo()
     assert {n: _table_rows(spark, layout, n) for n in names} == before
-    warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, DATE_A, second)
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, AS_OF, second)
     assert spark.table(layout.table("customers")).count() == 2 == spark.table(layout.table(warehouse.MART_VIEW)).count()
     assert len(os.listdir(f"{layout.root}/runs")) == 3
     assert warehouse.clean_up_runs(spark, layout, dt.timedelta(days=9), second) == []
@@ -165,11 +165,11 @@ def test_a_run_that_stops_while_publishing_leaves_one_complete_run(spark, tmp_pa
 def test_clean_up_spares_readers_and_folders_of_others(spark, tmp_path):
     layout = _layout(spark, tmp_path)
     days = [dt.datetime(2026, 6, day, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
-    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, DATE_A, days[0])
-    warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, DATE_A, days[1])
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, AS_OF, days[0])
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 2), layout, AS_OF, days[1])
     halfway = warehouse.read_run(spark, layout, warehouse.current_run(spark, layout))
     assert halfway["customers"].count() == 2
-    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, DATE_A, days[2])
+    warehouse.refresh_with_quarantine(spark, small_raw(spark, 1), layout, AS_OF, days[2])
     foreign = f"{layout.root}/runs/{warehouse.run_key(days[0])}-other"
     os.makedirs(foreign)
     for _ in range(2):
@@ -198,10 +198,10 @@ def test_clusters_are_one_file_each_in_date_order(spark, tmp_path):
 
 
 def test_clustered_layout_joins_without_shuffle(spark, tmp_path):
-    raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    raw = faulty_raw(spark)
     layout = _layout(spark, tmp_path)
     counts = {r.table_name: r.row_count for r in warehouse.write_clustered(spark, raw, layout, 4, RUN_TS).collect()}
-    assert counts == {"customers": 2, "subscriptions": 4, "transactions_clean": 6, "dq_issues": 4}
+    assert counts == {"customers": 3, "subscriptions": 6, "transactions_clean": 11, "dq_issues": 4}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = spark.table(layout.table("transactions_clean")).join(spark.table(layout.table("subscriptions")), "sub_id")
@@ -214,7 +214,7 @@ def test_clustered_layout_joins_without_shuffle(spark, tmp_path):
 
 
 def test_issue_history_keeps_one_slice_per_run(spark, tmp_path):
-    raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    raw = faulty_raw(spark)
     w = Warehouse(raw)
     layout = _layout(spark, tmp_path)
     day1 = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
@@ -264,7 +264,7 @@ def test_merge_reports_a_table_it_cannot_read(spark, tmp_path):
 
 
 def test_issue_log_stamp(spark):
-    raw = raw_from_rows(spark, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    raw = faulty_raw(spark)
     w = Warehouse(raw)
     stamps = {r.created_at for r in quality.dq_issue_log(w.customers, w.subscriptions, w.transactions, RUN_TS).collect()}
     assert stamps == {dt.datetime(2026, 2, 18)}
