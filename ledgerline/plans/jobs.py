@@ -22,6 +22,7 @@ from ledgerline.operators import (
     charges,
     checks,
     cleaning,
+    companies,
     history,
     lifetime,
     mart,
@@ -410,6 +411,10 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounts.customer_rfm_scores(w.customers, w.subscriptions, w.payments)
 
 
+def duplicate_company_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return companies.duplicate_company_accounts(Warehouse.load(spark, source_dir).customers)
+
+
 def orphan_reference_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.load(spark, source_dir)
     return repairs.orphan_reference_repairs(w.customers, w.subscriptions, w.transactions, w.raw.customers, w.raw.subscriptions)
