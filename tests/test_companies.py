@@ -10,7 +10,7 @@ from conftest import data_dir
 from ledgerline.operators import cleaning, companies
 from ledgerline.sources.raw import load_raw
 
-WHITE = "[\t-\r \x85\xa0  -     　]+"
+WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 CUSTOMERS = "customer_id string, company_name string, country string, signup_date date"
 
 
