@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.vectors import matrix, search_shards, usable
+from ledgerline.llm.vectors import Search, matrix, search_shards, usable
 
 LEAF = 256
 
@@ -73,16 +73,18 @@ def exact_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFram
     are returned. Rows that share a vec_id are never each other's neighbours.
     """
 
-    def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
-        if not queries.num_rows or not shard.num_rows:
-            return empty
-        own = queries["vec_id"].to_numpy()
-        ids, score = KdTree(matrix(shard)).search(matrix(queries), own, shard["vec_id"].to_numpy(), k)
-        real = score > np.iinfo(np.int64).min
-        return pa.table({"query_id": np.repeat(own, k).reshape(ids.shape)[real], "vec_id": ids[real], "score": score[real].astype(np.int64)})
+    def index(shard: pa.Table) -> Search:
+        tree, ids = KdTree(matrix(shard)), shard["vec_id"].to_numpy()
 
-    return search_shards(usable(vectors), F.expr(is_query), k, search, "query_id long, vec_id long, score long")
+        def search(queries: pa.Table) -> pa.Table:
+            own = queries["vec_id"].to_numpy()
+            found, score = tree.search(matrix(queries), own, ids, k)
+            real = score > np.iinfo(np.int64).min
+            return pa.table({"query_id": np.repeat(own, k).reshape(found.shape)[real], "vec_id": found[real], "score": score[real].astype(np.int64)})
+
+        return search
+
+    return search_shards(usable(vectors), F.expr(is_query), k, index, "query_id long, vec_id long, score long")
 
 
 def quantised_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.vectors import matrix, search_shards, usable
+from ledgerline.llm.vectors import Search, matrix, search_shards, usable
 
 #: Neighbours of a vector in the bottom layer, half as many above; candidates kept while building and searching.
 DEGREE, BUILD_WIDTH, SEARCH_WIDTH = 32, 64, 192
@@ -139,31 +139,34 @@ def near_neighbours(vectors: DataFrame, is_query: str, k: int = 20, width: int =
     vectors are one node of the graph, so any number of copies can't hide other neighbours.
     """
 
-    def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        none = np.zeros(0, dtype=np.int64)
-        if not queries.num_rows or not shard.num_rows:
-            return pa.table({"query_id": none, "vec_id": none, "score": none.astype(float)})
-        asked, own, every, ids = matrix(queries), queries["vec_id"].to_numpy(), matrix(shard), shard["vec_id"].to_numpy()
+    def index(shard: pa.Table) -> Search:
+        every, ids = matrix(shard), shard["vec_id"].to_numpy()
         by_id = np.argsort(ids, kind="stable")
         points, node = np.unique(every[by_id], axis=0, return_inverse=True)
         order = np.argsort(node.ravel(), kind="stable")
         members, count = ids[by_id][order], np.bincount(node.ravel(), minlength=len(points))
         first = np.cumsum(count) - count
-        found, _ = SmallWorldGraph(points).search(asked, max(width, k))
-        found = found[:, : k + 1]
-        at = np.repeat(np.arange(len(asked)), found.shape[1])[found.ravel() >= 0]
-        found = found[found >= 0]
-        score = np.einsum("ij,ij->i", asked[at], points[found])
-        copies = np.minimum(count[found], k + 1)  # of equal vectors only the smallest ids can be among the best
-        place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-        at, vec_id, score = np.repeat(at, copies), members[np.repeat(first[found], copies) + place], np.repeat(score, copies)
-        other = vec_id != own[at]
-        at, vec_id, score = at[other], vec_id[other], score[other]
-        order = np.lexsort((vec_id, -score, at))
-        order = order[np.arange(len(at)) - np.searchsorted(at[order], at[order]) < k]
-        return pa.table({"query_id": own[at[order]], "vec_id": vec_id[order], "score": score[order]})
-
-    return search_shards(usable(vectors, allow_zero=False), F.expr(is_query), k, search, "query_id long, vec_id long, score double")
+        graph = SmallWorldGraph(points)
+
+        def search(queries: pa.Table) -> pa.Table:
+            asked, own = matrix(queries), queries["vec_id"].to_numpy()
+            found, _ = graph.search(asked, max(width, k))
+            found = found[:, : k + 1]
+            at = np.repeat(np.arange(len(asked)), found.shape[1])[found.ravel() >= 0]
+            found = found[found >= 0]
+            score = np.einsum("ij,ij->i", asked[at], points[found])
+            copies = np.minimum(count[found], k + 1)  # of equal vectors only the smallest ids can be among the best
+            place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+            at, vec_id, score = np.repeat(at, copies), members[np.repeat(first[found], copies) + place], np.repeat(score, copies)
+            other = vec_id != own[at]
+            at, vec_id, score = at[other], vec_id[other], score[other]
+            order = np.lexsort((vec_id, -score, at))
+            order = order[np.arange(len(at)) - np.searchsorted(at[order], at[order]) < k]
+            return pa.table({"query_id": own[at[order]], "vec_id": vec_id[order], "score": score[order]})
+
+        return search
+
+    return search_shards(usable(vectors, allow_zero=False), F.expr(is_query), k, index, "query_id long, vec_id long, score double")
 
 
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

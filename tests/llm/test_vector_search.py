@@ -13,7 +13,7 @@ def vectors(whole):
     points = rng.normal(size=(700, 12)) * rng.choice([1, 3], size=(700, 1))
     points[50:80] = points[50]
     points = np.floor(points * 4) if whole else points
-    odd = [(9001, None, 0), (9020, [float("nan")] * 12, 0), (9040, [None] + [1.0] * 11, 0), (9060, [float("inf")] * 12, 0), (9080, [], 0), (9100, [9.0], 0), (9120, [9.0] * 13, 0)]
+    odd = [(9001, None, 0), (9020, [float("nan")] * 12, 0), (9040, [None] + [1.0] * 11, 0), (9060, [float("inf")] * 12, 0), (9080, [], 0), (9100, [9.0], 0), (9120, [9.0] * 13, 0), (None, [9.0] * 12, 0)]
     return [(i, p.astype(np.float32).tolist(), 1) for i, p in enumerate(points)] + odd
 
 
@@ -39,6 +39,8 @@ def answers(frame):
 def test_exact(spark, monkeypatch):
     monkeypatch.setattr("ledgerline.llm.vectors.SHARD", 200)
     monkeypatch.setattr("ledgerline.llm.vectors.QUERIES", 10)
+    monkeypatch.setattr("ledgerline.llm.vectors.TOGETHER", 4)
+    monkeypatch.setattr("ledgerline.llm.vectors.MOST_TASKS", 3)
     rows = vectors(whole=True)
     assert answers(exact_neighbours(spark.createDataFrame(rows, SCHEMA), "vec_id % 20 = 0", 15)) == best(rows, 15)
 
