@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole texts with a given model.
 
 No piece of a usual model reaches from a character that isn't a space to a following space, so a text
-falls apart at the beginning of every run of spaces. Its ids are those of its parts one after another, whatever its length:
-giant documents are encoded part by part, in bounded memory, and each distinct part only once.
+falls apart at the beginning of every run of spaces. Its ids are those of its parts one after another, and each
+distinct part is encoded only once. A text is held whole by one task; `best_paths` splits giant texts for unigram models.
 """
 
 import os
