@@ -17,14 +17,16 @@ def _with_gaps(text: str) -> Column:
 
 
 def one_edit_apart(references: DataFrame, keys: DataFrame) -> DataFrame:
-    """(reference, key) for every key that differs from a reference by one code point inserted, deleted or replaced.
+    """``references`` with every ``key`` that differs from a reference by one code point inserted, deleted or replaced.
 
     Two such texts have a common form once at most one code point is left out of each. Forms are
-    matched by equality, so no reference is compared with keys that can't be meant.
+    matched by their hashes, so no reference is compared with keys that can't be meant. There are many
+    times more forms than keys, which Spark doesn't foresee: the join is told to shuffle them, as it would
+    otherwise collect them all to broadcast them.
     """
-    left = references.select("reference", F.explode(_with_gaps("reference")).alias("form"))
-    right = keys.select("key", F.explode(_with_gaps("key")).alias("form"))
-    return left.join(right, "form").select("reference", "key").distinct().where(F.levenshtein("reference", "key") == 1)
+    left = references.select("*", F.explode(_with_gaps("reference")).alias("form")).withColumn("form", F.xxhash64("form"))
+    right = keys.select("key", F.explode(_with_gaps("key")).alias("form")).withColumn("form", F.xxhash64("form"))
+    return left.join(right.hint("merge"), "form").where(F.levenshtein("reference", "key") == 1).select(*references.columns, "key").distinct()
 
 
 def reference_repairs(referring: DataFrame, column: str, keys: DataFrame, raw_keys: DataFrame, key: str) -> DataFrame:
@@ -34,10 +36,10 @@ def reference_repairs(referring: DataFrame, column: str, keys: DataFrame, raw_ke
     when a single key is one edit away; ambiguous references are reported, never guessed.
     """
     held = referring.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("reference")).agg(F.count("*").alias("affected_rows"))
-    known = raw_keys.select(trim_spaces(key).alias("reference")).where("reference IS NOT NULL").distinct()
-    orphans = held.join(known, "reference", "left_anti")
-    meant = one_edit_apart(orphans, keys.select(F.col(key).alias("key"))).groupBy("reference").agg(F.count("*").alias("candidates"), F.min("key").alias("_key"))
-    return orphans.join(meant, "reference").select(
+    known = raw_keys.select(trim_spaces(key).alias("reference")).where("reference IS NOT NULL")
+    orphans = held.join(known.hint("merge"), "reference", "left_anti")
+    meant = one_edit_apart(orphans, keys.select(F.col(key).alias("key"))).groupBy("reference", "affected_rows")
+    return meant.agg(F.count("*").alias("candidates"), F.min("key").alias("_key")).select(
         "reference", "affected_rows", "candidates", F.when(F.col("candidates") == 1, F.col("_key")).alias("suggested_key")
     )
 

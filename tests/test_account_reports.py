@@ -149,6 +149,13 @@ def test_edits_equal_comparing_all(spark):
     assert found == {(a, b) for a in words for b in words if one_edit(a, b)}
 
 
+def test_keys_are_not_collected_to_find_repairs(spark):
+    keys = spark.range(100).selectExpr("concat('CU', id) key")
+    pairs = repairs.one_edit_apart(spark.createDataFrame([("CU1x",)], "reference string"), keys)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {r.key for r in pairs.collect()} == {"CU1", *[f"CU1{i}" for i in range(10)]}
+
+
 def test_repairs_report_ambiguity(spark):
     keys = spark.createDataFrame([("K100",), ("K101",), ("K205",), (" K300",)], "k string")
     clean = keys.where("k <> ' K300'")
