@@ -6,6 +6,7 @@ import pytest
 from conftest import data_dir
 
 from ledgerline.schemas import RAW_TRANSACTIONS
+from ledgerline.sources import raw as sources
 from ledgerline.sources.raw import RawSchemaError, load_raw, raw_row_counts, read_raw_table
 
 
@@ -48,3 +49,16 @@ def test_raw_tables_from_the_catalog(spark, tmp_path):
     from_catalog = load_raw_tables(spark, "crm_exports")
     assert from_catalog.transactions.columns == RAW_TRANSACTIONS.names
     assert from_catalog.transactions.count() == raw.transactions.count()
+
+
+def test_large_exports_raise_the_number_of_shuffle_partitions(spark, monkeypatch):
+    before = spark.conf.get(sources.FIRST_PARTITIONS, None)
+    try:
+        for size, expected in ((4000 << 20, "250"), (1 << 20, "250"), (8000 << 20, "500")):
+            monkeypatch.setattr(sources, "stored_bytes", lambda df, size=size: size)
+            sources.size_shuffles(spark.range(1))
+            assert spark.conf.get(sources.FIRST_PARTITIONS) == expected
+    finally:
+        spark.conf.unset(sources.FIRST_PARTITIONS)
+        if before:
+            spark.conf.set(sources.FIRST_PARTITIONS, before)
