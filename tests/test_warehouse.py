@@ -14,7 +14,7 @@ from conftest import data_dir
 from scenario import AS_OF, CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS, faulty_raw
 
 from ledgerline.operators import checks, cleaning, quality, violations
-from ledgerline.plans import incremental, warehouse
+from ledgerline.plans import incremental, jobs, warehouse
 from ledgerline.plans.jobs import Warehouse
 from ledgerline.sources.raw import load_raw, raw_from_rows
 
@@ -269,3 +269,20 @@ def test_issue_log_stamp(spark):
     stamps = {r.created_at for r in quality.dq_issue_log(w.customers, w.subscriptions, w.transactions, RUN_TS).collect()}
     assert stamps == {dt.datetime(2026, 2, 18)}
     assert os.environ["TZ"] == "UTC"
+
+
+def test_quarantine_counts_dropped_payments_by_id(spark):
+    rows = [("P1", "m1", "2024-01-10", "Success")] * 3 + [("P2", "m1", "2024-01-10", "Success"), ("P1", "m2", "2024-01-10", "Success")]
+    rows += [(None, "m3", None, None)] * 2 + [("P3", "m3", None, None)]
+    payments = raw_from_rows(spark, transactions=rows).transactions
+    dropped = [r.tx_id for r in cleaning.dropped_ids(payments, cleaning.dedup_transactions(payments)).collect()]
+    assert sorted(dropped, key=str) == [None, None, "P1", "P1", "P2"]
+
+
+def test_refresh_forms_payment_groups_once(spark, tmp_path, monkeypatch):
+    calls = []
+    dedup = cleaning.dedup_transactions
+    for module in (cleaning, violations):
+        monkeypatch.setattr(module, "dedup_transactions", lambda *a: calls.append(1) or dedup(*a))
+    warehouse.refresh_with_quarantine(spark, faulty_raw(spark), _layout(spark, tmp_path), AS_OF, RUN_TS)
+    assert len(calls) == 1
