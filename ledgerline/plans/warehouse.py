@@ -23,7 +23,7 @@ from ledgerline.functions.periods import date_value, timestamp_lit, timestamp_va
 from ledgerline.operators import checks, cleaning, lifetime, mart, quality, revenue, violations
 from ledgerline.plans.storage import default_warehouse_root, delete_folder, list_folders
 from ledgerline.schemas import CUSTOMERS, ISSUES, QUARANTINE, SUBSCRIPTIONS, TRANSACTIONS
-from ledgerline.sources.raw import RawTables
+from ledgerline.sources.raw import RawTables, stored_bytes
 
 TABLES = {
     "customers": CUSTOMERS,
@@ -377,8 +377,9 @@ def write_clustered_table(
     spark.sql(f"ALTER TABLE {fresh} RENAME TO {layout.table(name)}")
 
 
-#: Size of the raw export behind one bucket. Cleaned payments take about as much room as delivered ones.
-BUCKET_BYTES = 256 << 20
+#: Size of the raw export behind one bucket. Cleaned payments take about as much room as delivered ones, and
+#: some ten times that in the memory of the task that sorts a bucket.
+BUCKET_BYTES = 32 << 20
 
 
 def bucket_count(largest: DataFrame) -> int:
@@ -387,8 +388,7 @@ def bucket_count(largest: DataFrame) -> int:
     A power of two: tables written with different counts still join without a shuffle, as Spark
     can read several buckets as one.
     """
-    size = int(largest._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return 1 << max(0, (size - 1) // BUCKET_BYTES).bit_length()
+    return 1 << max(0, (stored_bytes(largest) - 1) // BUCKET_BYTES).bit_length()
 
 
 def write_clustered(

@@ -286,3 +286,9 @@ def test_refresh_forms_payment_groups_once(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(module, "dedup_transactions", lambda *a: calls.append(1) or dedup(*a))
     warehouse.refresh_with_quarantine(spark, faulty_raw(spark), _layout(spark, tmp_path), AS_OF, RUN_TS)
     assert len(calls) == 1
+
+
+def test_buckets_stay_small_enough_to_sort(monkeypatch):
+    for size in (1 << 20, 640 << 20, 3840 << 20):
+        monkeypatch.setattr(warehouse, "stored_bytes", lambda df, size=size: size)
+        assert size / warehouse.bucket_count(None) <= 32 << 20
