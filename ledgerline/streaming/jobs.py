@@ -87,6 +87,9 @@ def maintain_transactions_clean(
     return _run(writer, available_now)
 
 
+SUCCESS_COUNTS = "month_start date, successes bigint"
+
+
 def success_counts_by_month(
     spark: SparkSession,
     incoming: str,
@@ -97,30 +100,34 @@ def success_counts_by_month(
 ) -> StreamingQuery:
     """Running count of deduplicated successful payments per calendar month.
 
-    Only whether a (sub_id, day) group has a 'Success' row matters for the count, so
-    a streaming ``dropDuplicates`` on the group keys (state kept per key, spread over
-    the shuffle partitions, never expired) feeds a streaming count per month. Late
-    rows update past months. The complete result, one row per month, is a new version
-    of the table after each micro-batch; ``read_success_counts`` reads the latest.
+    Only whether a (sub_id, day) group has a 'Success' row matters for the count. Each micro-batch stores
+    the groups that no earlier one has brought, by month, and adds their number to the months' counts. It
+    looks only into the months it has payments for, so late rows update past months and
+    nothing is held in memory between batches. The counts after each batch, one row per month, are a
+    new version of the table; a repeated batch gives the same version.
     """
     payments = cleaning.keyed_transactions(raw_stream(spark, incoming, "raw_transactions", max_files_per_trigger))
     successes = payments.where((F.col("status") == "Success") & F.col("tx_date").isNotNull())
-    counts = (
-        successes.dropDuplicates(["sub_id", "tx_date"])
-        .groupBy(month_start("tx_date").alias("month_start"))
-        .agg(F.count(F.lit(1)).alias("successes"))
-    )
+    days = successes.select("sub_id", "tx_date", month_start("tx_date").alias("month_start"))
+    stored = f"{table_path}/paid_days"
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: write_version(batch, table_path, epoch))
-    )
+    def add(batch: DataFrame, epoch: int) -> None:
+        months = [row[0] for row in batch.select("month_start").distinct().collect()]
+        earlier = read_or_empty(spark, stored, "sub_id string, tx_date date, month_start date, batch bigint")
+        known = earlier.where((F.col("batch") < epoch) & F.col("month_start").isin(months)).select(F.col("sub_id").alias("_sub"), F.col("tx_date").alias("_day"))
+        new = batch.distinct().join(known, F.col("sub_id").eqNullSafe(F.col("_sub")) & (F.col("tx_date") == F.col("_day")), "left_anti")
+        folder = f"{stored}/batch={epoch}"
+        new.hint("rebalance", F.col("month_start")).write.mode("overwrite").partitionBy("month_start").parquet(folder)
+        added = read_or_empty(spark, folder, "sub_id string, tx_date date, month_start date").groupBy("month_start").agg(F.count("*").alias("successes"))
+        both = read_version(spark, table_path, SUCCESS_COUNTS, before=epoch).unionByName(added)
+        write_version(both.groupBy("month_start").agg(F.sum("successes").alias("successes")), table_path, epoch)
+
+    writer = days.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     return _run(writer, available_now)
 
 
 def read_success_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_version(spark, table_path, "month_start date, successes bigint")
+    return read_version(spark, table_path, SUCCESS_COUNTS)
 
 
 def transaction_issue_stream(

@@ -56,6 +56,16 @@ def test_success_counts_stream(spark, tmp_path, raw):
     assert _rows(streams.read_success_counts(spark, table)) == _rows(expected)
 
 
+def test_success_counts_keep_no_keys_in_memory(spark, tmp_path):
+    incoming, table, ckpt = (str(tmp_path / d) for d in ("in", "c", "ckpt"))
+    waves = ([("a", "m1", "2024-01-05"), ("b", None, "2024-01-05")], [("c", " m1", "2024-01-05"), ("d", None, "2024-01-05"), ("e", "m1", "2024-02-05"), ("f", "m2", "2024-01-06")])
+    for wave, expected in zip(waves, ({1: 2}, {1: 3, 2: 1})):
+        spark.createDataFrame([(*row, "Success") for row in wave], "tx_id string, sub_id string, tx_date string, status string").write.mode("append").parquet(incoming)
+        streams.success_counts_by_month(spark, incoming, table, ckpt)
+        assert {r.month_start.month: r.successes for r in streams.read_success_counts(spark, table).collect()} == expected
+    assert not (tmp_path / "ckpt" / "state").exists()
+
+
 def test_issue_stream_withdraws_and_matches_batch(spark, tmp_path, raw):
     incoming, tx, issues, ckpt = (str(tmp_path / d) for d in ("in", "t", "i", "ckpt"))
     subs = cleaning.clean_subscriptions(raw.subscriptions).checkpoint(eager=True)
