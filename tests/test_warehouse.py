@@ -292,3 +292,11 @@ def test_buckets_stay_small_enough_to_sort(monkeypatch):
     for size in (1 << 20, 640 << 20, 3840 << 20):
         monkeypatch.setattr(warehouse, "stored_bytes", lambda df, size=size: size)
         assert size / warehouse.bucket_count(None) <= 32 << 20
+
+
+def test_issue_history_reads_cleaned_tables(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(warehouse, "append_issue_history", lambda _s, _l, issues, _t: read.extend(issues.inputFiles()))
+    monkeypatch.setattr(warehouse, "read_issue_history", lambda *_: None)
+    jobs.dq_issue_history_append(spark, data_dir("odd"))
+    assert read and not [f for f in read if "raw_" in f]
