@@ -166,24 +166,6 @@ def read_issue_table(spark: SparkSession, issues_path: str) -> DataFrame:
     return cleaning.keep_survivors(candidates).withColumn("customer_id", F.lit(None).cast("string")).select(*ISSUE_COLUMNS)
 
 
-def _records_taken_in_and_out(key, batches, state):
-    """What a subscription's new records change in S: its first record comes in, a different one takes it out for good."""
-    import pandas as pd
-
-    record = state.get[0] if state.exists else None
-    known, effects = state.exists, []
-    for batch in batches:
-        for seen in batch["record"].unique():
-            if not known:
-                record, known = seen, True
-                effects.append((seen, 1))
-            elif record is not None and seen != record:
-                effects.append((record, -1))
-                record = None
-    state.update((record,))
-    yield pd.DataFrame(effects, columns=["record", "sign"])
-
-
 #: Per first and last month of subscriptions (no last month while they are open): how many there are, the sum of
 #: their monthly prices in twelfths, and how many have a price.
 PRICED_MONTHS = "lo date, hi date, n bigint, c12 decimal(38,2), priced bigint"
@@ -199,20 +181,29 @@ def subscription_mrr_stream(
 ) -> StreamingQuery:
     """Keep MRR current while subscription records arrive; ``read_mrr`` reads it for any date.
 
-    Keyed state remembers each sub_id's record. A new record adds its price to the months it covers, and a
-    sub_id seen again with other content is withdrawn, exactly as in ``clean_subscriptions``. A batch therefore
-    costs what it holds. The sums after each batch are a new version of a small table, built on the
-    version before it, so a repeated batch gives the same sums.
+    A new record adds its price to the months it covers, and a sub_id seen again with other content is
+    withdrawn, exactly as in ``clean_subscriptions``. What each batch changes is stored by sub_id, with the
+    smallest and the largest record seen, and the next batch is compared with it. The sums after each batch are
+    a new version of a small table, built on the version before it, so a repeated batch gives the same sums.
     """
-    spark_record = "customer_id string, plan_type string, start_date date, end_date date, amount decimal(12,2)"
     typed = cleaning.typed_subscriptions(raw_stream(spark, incoming, "raw_subscriptions", max_files_per_trigger))
-    records = typed.where("sub_id IS NOT NULL").select("sub_id", F.to_json(F.struct(*[c for c in typed.columns if c != "sub_id"])).alias("record"))
-    effects = records.groupBy("sub_id").applyInPandasWithState(
-        _records_taken_in_and_out, "record string, sign int", "record string", "update", "NoTimeout"
-    )
+    record = F.struct(*[c for c in typed.columns if c != "sub_id"])
+    records = typed.where("sub_id IS NOT NULL").select("sub_id", record.alias("lo"), record.alias("hi"))
+    kind = records.schema["lo"].dataType.simpleString()
+    stored = f"{totals_path}/records"
 
     def add(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select("sign", F.from_json("record", spark_record).alias("r")).select("sign", "r.*")
+        earlier = read_or_empty(spark, stored, f"sub_id string, lo {kind}, hi {kind}, was {kind}, batch bigint").where(F.col("batch") < epoch)
+        seen = earlier.select("sub_id", "lo", "hi", F.lit(False).alias("new")).unionByName(batch.withColumn("new", F.lit(True)))
+        before = [F.min(F.when(~F.col("new"), F.col("lo"))).alias("was"), F.max(F.when(~F.col("new"), F.col("hi"))).alias("was_hi")]
+        keys = seen.groupBy("sub_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), *before)
+        conflict = ~F.col("lo").eqNullSafe(F.col("hi"))
+        changes = keys.where(F.col("was").isNull() | (F.col("was").eqNullSafe(F.col("was_hi")) & conflict)).drop("was_hi")
+        folder = f"{stored}/batch={epoch}"
+        changes.write.mode("overwrite").parquet(folder)
+        written = spark.read.schema(changes.schema).parquet(folder)
+        taken_in = written.where(F.col("was").isNull() & ~conflict).select(F.lit(1).alias("sign"), "lo.*")
+        changed = taken_in.unionByName(written.where("was IS NOT NULL").select(F.lit(-1).alias("sign"), "was.*"))
         price = monthly_twelfths("amount", "plan_type")
         fresh = changed.where("start_date IS NOT NULL").select(
             month_start("start_date").alias("lo"),
@@ -225,7 +216,7 @@ def subscription_mrr_stream(
         sums = [F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("n", "c12", "priced")]
         write_version(both.groupBy("lo", "hi").agg(*sums).where("n <> 0"), totals_path, epoch)
 
-    writer = effects.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     return _run(writer, available_now)
 
 

@@ -8,6 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, lifetime, quality, revenue
+from ledgerline.schemas import RAW_SUBSCRIPTIONS
 from ledgerline.sources.raw import load_raw
 from ledgerline.streaming import jobs as streams
 
@@ -86,6 +87,17 @@ def test_subscription_mrr_stream_withdraws_conflicting_keys(spark, tmp_path, raw
         assert _rows(streams.read_mrr(spark, totals, day)) == _rows(revenue.mrr_by_month(s, day))
 
 
+def test_subscription_mrr_stream_compares_batches_without_state(spark, tmp_path):
+    incoming, totals, ckpt = (str(tmp_path / d) for d in ("in", "m", "ckpt"))
+    once, other = ("s1", "c1", "Monthly", "2024-01-05", "2024-01-20", "10"), ("s1", "c1", "Monthly", "2024-01-05", "2024-01-20", "11")
+    second = ("s2", None, "Monthly", "2024-01-01", "2024-01-31", "5")
+    for rows, expected in (([once, once], [10]), ([once, second], [15]), ([other], [5]), ([once, other], [5])):
+        spark.createDataFrame(rows, RAW_SUBSCRIPTIONS).write.mode("append").parquet(incoming)
+        streams.subscription_mrr_stream(spark, incoming, totals, ckpt)
+        assert [r.mrr for r in streams.read_mrr(spark, totals, "2024-06-30").collect() if r.mrr] == expected
+    assert not (tmp_path / "ckpt" / "state").exists()
+
+
 def test_a_repeated_batch_starts_from_the_version_before_it(spark, tmp_path):
     path = str(tmp_path / "v")
     for epoch, value in ((0, 1), (1, 2), (1, 3)):
