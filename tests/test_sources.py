@@ -62,3 +62,19 @@ def test_large_exports_raise_the_number_of_shuffle_partitions(spark, monkeypatch
         spark.conf.unset(sources.FIRST_PARTITIONS)
         if before:
             spark.conf.set(sources.FIRST_PARTITIONS, before)
+
+
+def test_reading_an_export_limits_what_a_task_takes_in(spark, tmp_path):
+    before = {name: spark.conf.get(name) for name in sources.TASK_SIZES}
+    files, merged = sources.TASK_SIZES
+    path = str(tmp_path / "raw_transactions.parquet")
+    spark.createDataFrame([("t", "s", "2024-01-01", "Success")], RAW_TRANSACTIONS).write.parquet(path)
+    try:
+        for given, expected in (("128MB", 16 << 20), ("1g", 16 << 20), ("4m", 4 << 20), ("65536", 1 << 16)):
+            spark.conf.set(files, given)
+            spark.conf.set(merged, given)
+            read_raw_table(spark, path, "raw_transactions")
+            assert [sources._bytes(spark.conf.get(name)) for name in (files, merged)] == [expected] * 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
