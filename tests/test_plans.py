@@ -6,6 +6,7 @@ import pytest
 from conftest import data_dir
 
 from ledgerline.plans import jobs
+from ledgerline.plans.storage import Scratch
 
 
 def _plan(df) -> str:
@@ -62,3 +63,21 @@ def test_islands_are_numbered_over_range_blocks(spark):
         # Windows run per (customer, block), never per customer alone.
         assert "_block" in plan
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_saving_returns_freed_driver_memory(spark):
+    """Native memory that the driver no longer uses must not pile up while a job saves its intermediates."""
+    jvm = spark.sparkContext._jvm
+
+    def resident_mb() -> float:
+        with open(f"/proc/{jvm.java.lang.ProcessHandle.current().pid()}/status") as status:
+            return next(int(line.split()[1]) for line in status if line.startswith("VmRSS")) / 1024
+
+    with Scratch(spark, "freed_memory") as scratch:
+        scratch.save(spark.range(10), "first")
+        buffers = [jvm.java.util.zip.Deflater() for _ in range(3000)]  # each takes memory outside the heap
+        for buffer in buffers[:-1]:
+            buffer.end()
+        held = resident_mb()
+        scratch.save(spark.range(10), "second")
+        assert resident_mb() < held - 100
