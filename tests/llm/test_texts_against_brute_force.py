@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.functions import components
 from ledgerline.functions.components import connected_components
 from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.similar_texts import similar_classes
@@ -82,3 +84,25 @@ def test_components_of_chains_and_hubs(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "test"), "c").collect()
     nodes = {n for link in links for n in link}
     assert {r.id: r.component for r in found} == smallest_reachable(nodes, links)
+
+
+def test_long_chains_take_few_rounds(spark):
+    class Counted(Scratch):
+        saved = 0
+
+        def save(self, df, name):
+            self.saved += 1
+            return super().save(df, name)
+
+    scratch = Counted(spark, "test")
+    chain = spark.range(0, 2000, 1, 16).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(16)
+    found = connected_components(chain, scratch, "c").agg(F.count("*"), F.countDistinct("id"), F.max("component")).first()
+    assert tuple(found) == (2001, 2001, 0)
+    assert scratch.saved <= 6
+
+
+def test_components_of_text_nodes_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "_stars", lambda batches: (components._contracted([b]) for b in batches))
+    links = [(f"é{i * 7 % 50}", f"z{i * 11 % 60}") for i in range(40)] + [("b", "a"), ("c", "b"), ("d", "c")]
+    found = connected_components(spark.createDataFrame(links, "a string, b string").repartition(20), Scratch(spark, "test"), "c").collect()
+    assert {r.id: r.component for r in found} == smallest_reachable({n for link in links for n in link}, links)
